@@ -107,9 +107,12 @@ def item_pairs(
     if n_items < 2:
         schema = ", ".join([f"{c}_1 string" for c in item_cols] + [f"{c}_2 string" for c in item_cols] + ["n long"])
         return lines.sparkSession.createDataFrame([], schema)
+    # NULL is an item value of its own, so items are matched NULL-safely.
+    left, right = lines.alias("l"), F.broadcast(indexed).alias("r")
+    on = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in item_cols]
     memberships = (
-        lines.join(F.broadcast(indexed), item_cols)
-        .select(group_key(group_cols).alias("grp"), "item")
+        left.join(right, on)
+        .select(group_key([f"l.{c}" for c in group_cols]).alias("grp"), F.col("r.item").alias("item"))
         .distinct()
     )
     counts = cooccurrence_counts(memberships, n_items)

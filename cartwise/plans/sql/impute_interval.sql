@@ -1,0 +1,14 @@
+WITH t AS (SELECT * FROM basket_lines WHERE (dollar_sales > 0 OR dollar_sales IS NULL) AND household IS NOT NULL),
+v AS (SELECT * FROM t WHERE dollar_sales > 0 AND units > 0),
+days AS (SELECT DISTINCT household, day FROM t WHERE day IS NOT NULL),
+gaps AS (SELECT household, day - lag(day) OVER (PARTITION BY household ORDER BY day) AS gap FROM days),
+g AS (SELECT household, sum(gap) AS s, count(gap) AS c FROM gaps WHERE gap IS NOT NULL GROUP BY household),
+h AS (
+  SELECT household, sum(dollar_sales) AS total_spend, count(DISTINCT basket) AS total_transactions,
+         CAST(sum(units) AS BIGINT) AS total_units,
+         count(DISTINCT CASE WHEN coupon = 1 THEN basket END) AS cb
+  FROM v GROUP BY household)
+SELECT h.household, CAST(h.total_spend AS DECIMAL(28,2)) AS total_spend, h.total_transactions, h.total_units,
+       coalesce(CASE WHEN g.c > 0 THEN CAST((2 * CAST(g.s AS HUGEINT) * 100 + g.c) // (2 * g.c) AS DOUBLE) / 100 END, 728.0) AS avg_days_between_purchases,
+       CASE WHEN h.total_transactions > 0 THEN CAST((2 * CAST(h.cb AS HUGEINT) * 10000 + h.total_transactions) // (2 * h.total_transactions) AS DOUBLE) / 100 END AS couponed_usage_rate
+FROM h LEFT JOIN g ON g.household = h.household
