@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from cartwise.functions.joins import join_dimension
 from cartwise.sources.schemas import CATALOG_COLUMNS, LINE_COLUMNS, PROMO_COLUMNS
 
-NONPOSITIVE_SALES = F.col("dollar_sales") <= 0
+
+def nonpositive_sales() -> F.Column:
+    """Sales of 0 or below; NULL sales are not non-positive."""
+    return F.col("dollar_sales") <= 0
 
 
 def drop_nonpositive_sales(lines: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def split_nonpositive_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Together the two outputs hold every input row exactly once.
     """
     kept = drop_nonpositive_sales(lines)
-    quarantine = lines.where(NONPOSITIVE_SALES).withColumn(
+    quarantine = lines.where(nonpositive_sales()).withColumn(
         "reason", F.when(F.col("dollar_sales") == 0, F.lit("zero_sales")).otherwise(F.lit("negative_sales"))
     )
     return kept, quarantine
