@@ -1,8 +1,9 @@
 """Cheap estimates with stated error bounds.
 
-Distinct counts use HyperLogLog++ sketches, which merge across tasks, so
-the estimate does not depend on how rows are split. The median uses
-Spark's mergeable quantile summaries.
+Distinct counts use HyperLogLog sketches (Apache DataSketches), which merge
+across tasks, so the estimate does not depend on how rows are split. The
+sketch travels as one binary value, so a tight error does not bloat the
+aggregation buffer. The median uses Spark's mergeable quantile summaries.
 """
 
 from __future__ import annotations
@@ -14,16 +15,21 @@ from cartwise.functions.ratios import percent
 from cartwise.operators.cleaning import drop_nonpositive_sales, shopper_lines, with_products
 from cartwise.operators.households import household_gaps
 
-# Relative standard deviation of the distinct-count sketches. A 2% bound is
-# four standard deviations.
-DISTINCT_RSD = 0.005
+# log2 of the sketch size: about 0.4% relative standard error, so a 2%
+# bound is five standard errors.
+SKETCH_LG_K = 16
 # Rank accuracy of the quantile summary: rank error is at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_household_count(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Estimated number of distinct non-NULL values of `col`."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+
+
+def approx_household_count(lines: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated number of distinct households of the cleaned lines."""
-    return drop_nonpositive_sales(lines).agg(F.approx_count_distinct("household", rsd).alias("num_households"))
+    return drop_nonpositive_sales(lines).agg(approx_distinct("household", lg_k).alias("num_households"))
 
 
 def approx_purchase_interval_median(lines: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -31,12 +37,12 @@ def approx_purchase_interval_median(lines: DataFrame, accuracy: int = QUANTILE_A
     return household_gaps(lines).agg(F.percentile_approx("g", 0.5, accuracy).alias("median_shopping_interval"))
 
 
-def approx_category_penetration(lines: DataFrame, catalog: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_category_penetration(lines: DataFrame, catalog: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated share of households buying each category."""
     shoppers = shopper_lines(lines)
-    total = shoppers.agg(F.approx_count_distinct("household", rsd)).scalar()
+    total = shoppers.agg(approx_distinct("household", lg_k)).scalar()
     per_category = with_products(shoppers, catalog).groupBy("commodity").agg(
-        F.approx_count_distinct("household", rsd).alias("category_shoppers")
+        approx_distinct("household", lg_k).alias("category_shoppers")
     )
     return (
         per_category.withColumn("total", total)
