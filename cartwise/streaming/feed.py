@@ -12,7 +12,7 @@ of each key from its latest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,8 +21,24 @@ from cartwise.sources.schemas import BASKET_LINES
 BATCH = "batch_id"
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Exact distinct counts keep one state key per basket or household; the
+    default provider holds all of it on the executor heap.
+    """
+    if spark.conf.get(_STATE_PROVIDER, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+
+
 def read_line_feed(spark: SparkSession, feed_path: str, max_files: int = 1) -> DataFrame:
     """The basket line feed as a stream with the declared 12-column schema."""
+    prefer_rocksdb_state(spark)
     return spark.readStream.schema(BASKET_LINES).option("maxFilesPerTrigger", max_files).parquet(feed_path)
 
 
@@ -60,8 +76,9 @@ def run_to_end(*queries: StreamingQuery) -> None:
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """Current value of each key in a change log written by `write_changes`.
 
-    Keys are matched NULL-safely (a NULL key is a value of its own). Each key
-    has one row per batch that changed it, so the window per key is small.
+    Keys are grouped NULL-safely (a NULL key is a value of its own). The
+    latest row per key is a max_by aggregate, combined map-side, so a key
+    changed by every batch does not gather its history in one task.
     """
     try:
         log = spark.read.parquet(path)
@@ -69,5 +86,6 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | N
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    latest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(BATCH).desc()))
-    return log.withColumn("_latest", latest).where(F.col("_latest") == 1).drop("_latest", BATCH)
+    values = [c for c in log.columns if c not in keys and c != BATCH]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
