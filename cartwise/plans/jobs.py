@@ -117,6 +117,17 @@ def segment_and_export(summary: DataFrame, root: str, k: int = 4, seed: int = 42
     return stored
 
 
+def fit_segment_model(spark: SparkSession, folder: str, out_root: str | None = None, k: int = 4, seed: int = 42) -> DataFrame:
+    """Fit k-means to the standardized household features, store the
+    feature means, deviations, centroids and cluster names as
+    `segment_model.json`, and return the centroids."""
+    root = _root(spark, out_root, "fit_kmeans")
+    summary = households.household_summary(Tables(spark, folder).lines)
+    _, model = clustering.segment_households(summary, k=k, seed=seed)
+    model.save(spark, f"{root}/segment_model.json")
+    return model.centroid_frame(spark)
+
+
 def household_segmentation(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """The segmentation job over the household summary of the lines."""
     root = _root(spark, out_root, "household_segmentation")

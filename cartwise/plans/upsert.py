@@ -10,8 +10,8 @@ tables make that exact without re-reading old lines:
 * `days/run=N`: the (household, day) pairs of run N's lines.
 
 A touched household is recomputed from its rows in those tables, and the
-summary is republished with the other households unchanged. The run's
-cutoff is committed last; a run stopped before that simply runs again and
+summary is republished with the other households unchanged. Each run's
+cutoff is recorded under `cutoffs/` and the latest one committed last; a run stopped before that simply runs again and
 overwrites its own run folders, so nothing is counted twice.
 """
 
@@ -112,6 +112,7 @@ def upsert_run(spark: SparkSession, lines: DataFrame, store: str, cutoff: dt.dat
         merged = fresh
     merged = merged.select(*[F.col(f.name).cast(f.dataType) for f in HOUSEHOLD_SUMMARY.fields])
     summary = publish_table(merged, store, "household_summary", version=f"run{run}")
+    write_text_file(spark, f"{store}/cutoffs/run={run:06d}", cutoff.isoformat())
     write_text_file(spark, f"{store}/{COMMIT_FILE}", f"{run},{cutoff.isoformat()}")
     return summary
 
