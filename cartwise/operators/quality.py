@@ -206,19 +206,20 @@ def data_quality_audit(lines: DataFrame, catalog: DataFrame, promos: DataFrame)
     return out
 
 
-# The day index starts on this date: day 1 is 2024-01-01 (UTC).
-DAY_ONE = "2024-01-01 00:00:00"
+# Day 1 starts at 2024-01-01 00:00 UTC, given as seconds since the epoch so
+# that the session time zone plays no part.
+DAY_ONE_EPOCH_SECONDS = 1_704_067_200
+_DAY_MICROS = 86_400_000_000
 
 
-def day_end(day_col) -> F.Column:
-    """End of trip day d: 2024-01-01 00:00 UTC plus d days."""
-    return F.timestamp_add("DAY", day_col, F.to_utc_timestamp(F.lit(DAY_ONE), "UTC"))
+def day_end_micros(day_col) -> F.Column:
+    """End of trip day d (start of day d + 1) in microseconds since the epoch."""
+    return F.lit(DAY_ONE_EPOCH_SECONDS * 1_000_000).cast("bigint") + day_col.cast("bigint") * F.lit(_DAY_MICROS)
 
 
 def with_delay_hours(lines: DataFrame) -> DataFrame:
     """Add delay_hours = (loaded_at - end of the line's day) in hours."""
-    end = day_end(F.col("day"))
-    micros = F.unix_micros(F.col("loaded_at")) - F.unix_micros(end)
+    micros = F.unix_micros(F.col("loaded_at")) - day_end_micros(F.col("day"))
     return lines.withColumn("delay_hours", micros.cast("double") / F.lit(3_600_000_000.0))
 
 

@@ -26,3 +26,14 @@ def test_report_matches_reference(spark, name, folder):
 
 def test_every_reference_has_a_query():
     assert all(hasattr(queries, n) for n in REPORTS)
+
+
+def test_lateness_does_not_depend_on_session_time_zone(spark):
+    path = data("odd")
+    want = duck(path).execute(reference_sql("late_line_monitor")).fetchall()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = queries.late_line_monitor(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert diff(got, want) == ""
