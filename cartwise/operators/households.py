@@ -226,11 +226,21 @@ def household_rhythm(lines: DataFrame) -> DataFrame:
     )
 
 
-def frequency_segments(lines: DataFrame, threshold: float = FREQUENCY_THRESHOLD) -> DataFrame:
+def median_gap_threshold(lines: DataFrame) -> F.Column:
+    """The median household mean gap, to 2 places, as a scalar subquery."""
+    median = F.percentile("g", 0.5)
+    return household_gaps(lines).agg(F.round(median, 2)).scalar()
+
+
+def frequency_segments(lines: DataFrame, threshold: float | None = FREQUENCY_THRESHOLD) -> DataFrame:
     """High- and low-frequency households by rounded mean gap, with each
-    group's size and mean of the rounded coupon basket percents."""
+    group's size and mean of the rounded coupon basket percents.
+
+    With `threshold=None` the cut is the data's own median mean gap.
+    """
+    cut = median_gap_threshold(lines) if threshold is None else F.lit(float(threshold))
     rhythm = household_rhythm(lines).withColumn(
-        "frequency_segment", F.when(F.col("gap") < F.lit(float(threshold)), F.lit(HIGH)).otherwise(F.lit(LOW))
+        "frequency_segment", F.when(F.col("gap") < cut, F.lit(HIGH)).otherwise(F.lit(LOW))
     )
     return (
         rhythm.groupBy("frequency_segment")
@@ -248,11 +258,16 @@ def frequency_segments(lines: DataFrame, threshold: float = FREQUENCY_THRESHOLD)
     )
 
 
-def rfm(lines: DataFrame, as_of_day: int = STUDY_DAYS) -> DataFrame:
+def rfm(lines: DataFrame, as_of_day: int | None = STUDY_DAYS) -> DataFrame:
     """Per household: days since the last purchase as of `as_of_day`,
-    distinct baskets and total spend. Raw measures, no scores."""
-    return shopper_lines(lines).groupBy("household").agg(
-        (F.lit(as_of_day) - F.max("day")).cast("int").alias("recency_days"),
+    distinct baskets and total spend. Raw measures, no scores.
+
+    With `as_of_day=None` the day is the last day in the data.
+    """
+    kept = shopper_lines(lines)
+    as_of = kept.agg(F.max("day")).scalar() if as_of_day is None else F.lit(as_of_day)
+    return kept.groupBy("household").agg(
+        (as_of - F.max("day")).cast("int").alias("recency_days"),
         F.count_distinct("basket").alias("total_transactions"),
         F.sum("dollar_sales").alias("total_spend"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.operators import approximate, brands, clustering, households, itemsets, promotions, quality
+from cartwise.operators import approximate, brands, cleaning, clustering, households, itemsets, promotions, quality
 from cartwise.sources.readers import Tables
 
 
@@ -230,6 +230,11 @@ def frequent_brand_sets(spark: SparkSession, folder: str) -> DataFrame:
     return itemsets.frequent_brand_sets(t.lines, t.catalog)
 
 
+def drop_nonpositive_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis lines: every line whose sales are NULL or positive."""
+    return cleaning.drop_nonpositive_sales(_t(spark, folder).lines)
+
+
 def coupon_influence(spark: SparkSession, folder: str) -> DataFrame:
     """Daily per-category coupon and plain line counts and shares."""
     t = _t(spark, folder)

@@ -135,3 +135,11 @@ def test_empty_input(spark, tables):
     assert rows(households.coupon_penetration(empty)) == [(None,)]
     audit = quality.data_quality_audit(empty, catalog, promos)
     assert {r.check: r.failing_rows for r in audit.collect() if r.table_name == "basket_lines"}["total_rows"] == 0
+
+
+def test_constants_can_come_from_the_data(tables):
+    lines, _, _ = tables
+    # The median mean gap of households 1, 3 and 6 is 15: only 6 is below it.
+    assert rows(households.frequency_segments(lines, threshold=None)) == [("high-frequency", 1, 0.0), ("low-frequency", 4, 41.67)]
+    # The last day in the fixture is 728, so the derived day equals the default.
+    assert rows(households.rfm(lines, as_of_day=None)) == rows(households.rfm(lines))
