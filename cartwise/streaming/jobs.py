@@ -55,7 +55,7 @@ def stream_line_ingest(spark: SparkSession, feed_path: str, root: str, max_files
         start_append(bad, job.out("lines_quarantine"), job.checkpoint("lines_quarantine"), available_now),
     ]
     if not available_now:
-        return kept
+        return queries
     run_to_end(*queries)
     return spark.read.parquet(job.out("lines")).select(*LINE_COLUMNS)
 
@@ -78,7 +78,7 @@ def stream_household_totals(spark: SparkSession, feed_path: str, root: str, max_
         start_keyed(baskets, job.out("baskets"), job.checkpoint("baskets"), available_now),
     ]
     if not available_now:
-        return sums
+        return queries
     run_to_end(*queries)
     return household_totals_table(spark, root)
 
@@ -118,7 +118,7 @@ def stream_daily_coupon_influence(
         start_keyed(shoppers, job.out("households"), job.checkpoint("households"), available_now),
     ]
     if not available_now:
-        return counts
+        return queries
     run_to_end(*queries)
     return daily_coupon_influence_table(spark, root)
 
@@ -176,7 +176,7 @@ def stream_weekly_category_sales(
         start_keyed(distinct, job.out("distinct"), job.checkpoint("distinct"), available_now),
     ]
     if not available_now:
-        return sums
+        return queries
     run_to_end(*queries)
     return weekly_category_sales_table(spark, root)
 
@@ -233,7 +233,7 @@ def stream_resent_line_dedup(spark: SparkSession, feed_path: str, root: str, max
     )
     query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
     if not available_now:
-        return state
+        return [query]
     run_to_end(query)
     return spark.read.parquet(job.out("lines")).select(*LINE_COLUMNS)
 
@@ -254,6 +254,6 @@ def stream_late_line_monitor(
     )
     query = start_keyed(per_day, job.out("days"), job.checkpoint("days"), available_now)
     if not available_now:
-        return per_day
+        return [query]
     run_to_end(query)
     return read_latest(spark, job.out("days"), ["day"])

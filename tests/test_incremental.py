@@ -93,3 +93,18 @@ def test_upsert_equals_full_rebuild_and_restarts_cleanly(spark, scratch):
     later = cutoffs[-1] + dt.timedelta(days=1)
     unchanged = upsert.upsert_run(spark, lines, store, later)
     assert diff(unchanged.collect(), summary.collect()) == ""
+
+
+def test_continuous_mode_returns_running_queries(spark, scratch):
+    lines = Tables(spark, data("sf0.001")).lines
+    feed, out = f"{scratch}/feed", f"{scratch}/out"
+    _land(lines, feed, 2)
+    running = stream.stream_household_totals(spark, f"{feed}/load_*", out, available_now=False)
+    try:
+        for q in running:
+            q.processAllAvailable()
+    finally:
+        for q in running:
+            q.stop()
+    got = stream.household_totals_table(spark, out).collect()
+    assert diff(got, households.household_totals(lines).collect()) == ""
