@@ -53,17 +53,14 @@ def _nulls_last(c: str):
     return [F.col(c).isNull(), F.col(c)]
 
 
-def coupon_trials(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per (household, brand) whose first purchase used a coupon: the trial's
-    commodity, day and whether it was retained.
+def _first_coupon_lines(joined: DataFrame) -> DataFrame:
+    """(household, brand, commodity, day) of each first purchase that used a coupon.
 
     The first line is the smallest by day, time of day, basket and upc (NULLs
     last), then coupon lines first. It is found with a min over a struct,
     which is combined map-side, so a household with very many lines of one
-    brand is never sorted in a single task. A trial is retained when a plain
-    (coupon = 0) line of the same brand and commodity falls on a later day.
+    brand is never sorted in a single task.
     """
-    joined = shopper_products(lines, catalog)
     order_key = F.struct(
         *_nulls_last("day"),
         *_nulls_last("time_of_transaction"),
@@ -73,17 +70,27 @@ def coupon_trials(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         -F.col("coupon"),
         F.col("commodity"),
     ).alias("key")
-    first = (
+    return (
         joined.groupBy("household", "brand")
         .agg(F.min(F.struct(order_key, F.col("coupon"), F.col("day"), F.col("commodity"))).alias("f"))
         .select("household", "brand", F.col("f.coupon").alias("coupon"), F.col("f.day").alias("day"), F.col("f.commodity").alias("commodity"))
         .where(F.col("coupon") == 1)
+        .drop("coupon")
     )
-    last_plain = (
-        joined.where((F.col("coupon") == 0) & F.col("brand").isNotNull())
-        .groupBy("household", "brand", "commodity")
-        .agg(F.max("day").alias("last_plain_day"))
-    )
+
+
+def _plain_lines(joined: DataFrame) -> DataFrame:
+    return joined.where((F.col("coupon") == 0) & F.col("brand").isNotNull())
+
+
+def coupon_trials(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per (household, brand) whose first purchase used a coupon: the trial's
+    commodity, day and whether it was retained, that is whether a plain
+    (coupon = 0) line of the same brand and commodity falls on a later day.
+    """
+    joined = shopper_products(lines, catalog)
+    first = _first_coupon_lines(joined)
+    last_plain = _plain_lines(joined).groupBy("household", "brand", "commodity").agg(F.max("day").alias("last_plain_day"))
     return first.join(last_plain, ["household", "brand", "commodity"], "left").select(
         "household",
         "brand",
@@ -93,6 +100,59 @@ def coupon_trials(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def trial_repurchase_gaps(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per coupon trial: the days until the first plain line of the same
+    brand and commodity on a later day (`gap_days`), NULL if there is none.
+
+    Plain lines are first reduced to distinct shopping days per household,
+    brand and commodity, at most one row per day of the period, so the join
+    with the trials is bounded however many lines a household has.
+    """
+    joined = shopper_products(lines, catalog)
+    keys = ["household", "brand", "commodity"]
+    first = _first_coupon_lines(joined)
+    plain_days = _plain_lines(joined).where(F.col("day").isNotNull()).select(*keys, F.col("day").alias("_plain_day")).distinct()
+    t, p = first.alias("t"), plain_days.alias("p")
+    on = [F.col(f"t.{k}") == F.col(f"p.{k}") for k in keys] + [F.col("p._plain_day") > F.col("t.day")]
+    return (
+        t.join(p, on, "left")
+        .groupBy(*[F.col(f"t.{k}").alias(k) for k in keys], F.col("t.day").alias("day"))
+        .agg(F.min(F.col("p._plain_day") - F.col("t.day")).alias("gap_days"))
+    )
+
+
+# Repurchase windows, in days after the trial, of the retention curve; the
+# last one spans the whole two-year period.
+RETENTION_WINDOWS = (7, 14, 28, 56, 91, 182, 364, 728)
+
+
+def coupon_trial_retention_window(
+    lines: DataFrame, catalog: DataFrame, windows: tuple[int, ...] = RETENTION_WINDOWS
+) -> DataFrame:
+    """Per commodity with a coupon trial and per window of `w` days: trial
+    households, and those whose plain repurchase of the trial brand came at
+    most `w` days after the trial. Comparing windows shows how fast trial
+    buyers come back; the widest window equals coupon_trial_retention."""
+    gaps = trial_repurchase_gaps(lines, catalog)
+    # A household counts once per commodity, by its quickest repurchase.
+    per_household = gaps.groupBy("commodity", "household").agg(F.min("gap_days").alias("gap"))
+    # Households per commodity and quickest gap (NULL: never repurchased):
+    # at most one row per day of the period, so copying it per window is cheap.
+    by_gap = per_household.groupBy("commodity", "gap").agg(F.count(F.lit(1)).alias("n"))
+    per_window = by_gap.withColumn("window_days", F.explode(F.array(*[F.lit(int(w)) for w in windows])))
+    counts = per_window.groupBy("commodity", "window_days").agg(
+        F.sum("n").alias("total_first_coupon_users"),
+        F.coalesce(F.sum(F.when(F.col("gap") <= F.col("window_days"), F.col("n"))), F.lit(0)).alias("retained_within_window"),
+    )
+    return counts.select(
+        "commodity",
+        "window_days",
+        F.col("total_first_coupon_users").cast("bigint").alias("total_first_coupon_users"),
+        F.col("retained_within_window").cast("bigint").alias("retained_within_window"),
+        percent(F.col("retained_within_window"), F.col("total_first_coupon_users"), 2).alias("retention_rate_percent"),
+    ).orderBy(F.col("commodity").asc_nulls_last(), "window_days")
+
+
 def _retention(trials: DataFrame, keys: list[str], users: str, kept: str) -> DataFrame:
     per_household = trials.groupBy(*keys, "household").agg(F.max(F.col("retained").cast("int")).alias("r"))
     return per_household.groupBy(*keys).agg(
@@ -260,6 +320,34 @@ def household_category_spend(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def household_category_trajectory(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per household and category: the first and last week bought, the
+    number of distinct weeks, the mean number of weeks between them and the
+    weeks from the last purchase to the last week in the data, to see which
+    categories a household takes up, keeps or drops.
+
+    The mean gap telescopes to (last - first) / (weeks - 1), NULL for a
+    single week, so no per-household sort is needed.
+    """
+    joined = shopper_products(lines, catalog).where(F.col("week").isNotNull())
+    last_week = joined.agg(F.max("week")).scalar()
+    per_pair = joined.groupBy("household", "commodity").agg(
+        F.min("week").alias("first_week"),
+        F.max("week").alias("last_week"),
+        F.count_distinct("week").alias("weeks_bought"),
+    )
+    span = F.col("last_week") - F.col("first_week")
+    return per_pair.select(
+        "household",
+        "commodity",
+        "first_week",
+        "last_week",
+        "weeks_bought",
+        F.when(F.col("weeks_bought") > 1, round_ratio(span, F.col("weeks_bought") - 1, 2)).alias("avg_weeks_between"),
+        (last_week - F.col("last_week")).cast("int").alias("weeks_since_last"),
+    )
+
+
 def weekly_category_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per week and category: sales, units, lines, baskets and households."""
     return (

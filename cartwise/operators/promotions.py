@@ -1,5 +1,5 @@
 """Promotion effects: sales in promoted store-weeks against the rest, and
-units per line by in-store display type.
+units per line by in-store display type and by mailer placement.
 
 The promotion calendar is bounded (a few hundred thousand rows whatever
 the line volume), so it is broadcast once its size has been checked.
@@ -46,21 +46,29 @@ def promo_sales_lift(lines: DataFrame, catalog: DataFrame, promos: DataFrame) ->
     )
 
 
-def promo_display_effect(lines: DataFrame, catalog: DataFrame, promos: DataFrame) -> DataFrame:
-    """Per category and display type: lines, units and units per line.
-
-    A line counts under every distinct display its promotion rows name
-    (NULL is a display of its own); a line with no promotion row counts
-    under 'none'.
-    """
-    displays = keyed_promos(promos).select(*PROMO_KEY, "display_desc").distinct().withColumn("_matched", F.lit(True))
-    joined = join_dimension(with_products(drop_nonpositive_sales(lines), catalog), displays, PROMO_KEY, "left")
-    display = F.when(F.col("_matched").isNull(), F.lit(NO_PROMOTION)).otherwise(F.col("display_desc"))
-    out = joined.withColumn("display", display).groupBy("commodity", "display").agg(
+def _placement_effect(lines: DataFrame, catalog: DataFrame, promos: DataFrame, placement: str, out: str) -> DataFrame:
+    """Per category and value of the promotion column `placement`: lines,
+    units and units per line. A line counts under every distinct value its
+    promotion rows name (NULL is a value of its own); a line with no
+    promotion row counts under 'none'."""
+    values = keyed_promos(promos).select(*PROMO_KEY, placement).distinct().withColumn("_matched", F.lit(True))
+    joined = join_dimension(with_products(drop_nonpositive_sales(lines), catalog), values, PROMO_KEY, "left")
+    value = F.when(F.col("_matched").isNull(), F.lit(NO_PROMOTION)).otherwise(F.col(placement))
+    counts = joined.withColumn(out, value).groupBy("commodity", out).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("units").cast("bigint").alias("units"),
         F.count("units").alias("_with_units"),
     )
-    return out.select(
-        "commodity", "display", "lines", "units", round_ratio(F.col("units"), F.col("_with_units"), 4).alias("units_per_line")
+    return counts.select(
+        "commodity", out, "lines", "units", round_ratio(F.col("units"), F.col("_with_units"), 4).alias("units_per_line")
     )
+
+
+def promo_display_effect(lines: DataFrame, catalog: DataFrame, promos: DataFrame) -> DataFrame:
+    """Per category and in-store display type: lines, units and units per line."""
+    return _placement_effect(lines, catalog, promos, "display_desc", "display")
+
+
+def promo_feature_effect(lines: DataFrame, catalog: DataFrame, promos: DataFrame) -> DataFrame:
+    """Per category and mailer placement: lines, units and units per line."""
+    return _placement_effect(lines, catalog, promos, "feature_desc", "feature")

@@ -277,6 +277,18 @@ def store_category_penetration(spark: SparkSession, folder: str) -> DataFrame:
     return brands.store_category_penetration(t.lines, t.catalog)
 
 
+def household_category_trajectory(spark: SparkSession, folder: str) -> DataFrame:
+    """First, last and repeat weeks of each household in each category."""
+    t = _t(spark, folder)
+    return brands.household_category_trajectory(t.lines, t.catalog)
+
+
+def coupon_trial_retention_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Coupon trial retention per category within growing repurchase windows."""
+    t = _t(spark, folder)
+    return brands.coupon_trial_retention_window(t.lines, t.catalog)
+
+
 def brand_switch_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Brand-to-brand moves between consecutive shopping days."""
     t = _t(spark, folder)
@@ -298,6 +310,12 @@ def promo_display_effect(spark: SparkSession, folder: str) -> DataFrame:
     return promotions.promo_display_effect(t.lines, t.catalog, t.promos)
 
 
+def promo_feature_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per line by mailer placement per category."""
+    t = _t(spark, folder)
+    return promotions.promo_feature_effect(t.lines, t.catalog, t.promos)
+
+
 # Estimates
 
 
