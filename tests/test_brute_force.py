@@ -39,13 +39,14 @@ def _brute_pairs(rows):
     return out
 
 
+@pytest.mark.parametrize("tile_items", [12, 5, 1])
 @pytest.mark.parametrize("batch_rows", [3, 10000])
-def test_cooccurrence_matches_brute_force(spark, batch_rows):
+def test_cooccurrence_matches_brute_force(spark, batch_rows, tile_items):
     rows = _memberships(7, 300, 12)
     df = spark.createDataFrame(rows, "grp long, item int")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     try:
-        got = {(r.item_1, r.item_2): r.n for r in cooccurrence_counts(df, 12).collect()}
+        got = {(r.item_1, r.item_2): r.n for r in cooccurrence_counts(df, 12, tile_items).collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == dict(_brute_pairs(rows))
