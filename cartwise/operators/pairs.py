@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions.joins import BROADCAST_ROW_LIMIT
+
 # Largest number of incidence cells materialized at once in one task.
 _CELLS_PER_BLOCK = 4_000_000
 # Largest side of one dense item-by-item count tile (2000 x 2000 int64 is
@@ -156,7 +158,8 @@ def item_pairs(
         schema = ", ".join([f"{c}_1 string" for c in item_cols] + [f"{c}_2 string" for c in item_cols] + ["n long"])
         return lines.sparkSession.createDataFrame([], schema)
     # NULL is an item value of its own, so items are matched NULL-safely.
-    left, right = lines.alias("l"), F.broadcast(indexed).alias("r")
+    small = n_items <= BROADCAST_ROW_LIMIT
+    left, right = lines.alias("l"), (F.broadcast(indexed) if small else indexed).alias("r")
     on = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in item_cols]
     memberships = (
         left.join(right, on)
@@ -166,7 +169,9 @@ def item_pairs(
     counts = cooccurrence_counts(memberships, n_items)
     first = indexed.select(F.col("item").alias("item_1"), *[F.col(c).alias(f"{c}_1") for c in item_cols])
     second = indexed.select(F.col("item").alias("item_2"), *[F.col(c).alias(f"{c}_2") for c in item_cols])
-    out = counts.join(F.broadcast(first), "item_1").join(F.broadcast(second), "item_2")
+    if small:
+        first, second = F.broadcast(first), F.broadcast(second)
+    out = counts.join(first, "item_1").join(second, "item_2")
     if distinct_on:
         out = out.where(~F.col(f"{distinct_on}_1").eqNullSafe(F.col(f"{distinct_on}_2")))
     return out.select(*[f"{c}_1" for c in item_cols], *[f"{c}_2" for c in item_cols], "n")
