@@ -1,7 +1,8 @@
 """Reading the line feed as a stream and keeping keyed results current.
 
 The feed is a folder (or glob) of Parquet files landed in load order; the
-file source takes the oldest files first, `max_files` per micro-batch.
+file source takes the oldest files first, `max_files` (FILES_PER_BATCH unless
+given) per micro-batch.
 
 Keyed results (per household, per day and category, ...) are aggregated in
 Spark's state store in update mode. Each micro-batch writes the rows it
@@ -20,6 +21,10 @@ from cartwise.sources.schemas import BASKET_LINES
 
 BATCH = "batch_id"
 
+# Landed files taken per micro-batch: enough to keep a large cluster busy on
+# a backlog, small enough that one batch never swallows the whole backlog.
+FILES_PER_BATCH = 64
+
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,7 +41,7 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
 
 
-def read_line_feed(spark: SparkSession, feed_path: str, max_files: int = 1) -> DataFrame:
+def read_line_feed(spark: SparkSession, feed_path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """The basket line feed as a stream with the declared 12-column schema."""
     prefer_rocksdb_state(spark)
     return spark.readStream.schema(BASKET_LINES).option("maxFilesPerTrigger", max_files).parquet(feed_path)

@@ -21,13 +21,13 @@ from cartwise.functions.ratios import percent
 from cartwise.operators.cleaning import drop_nonpositive_sales, product_dimension, shopper_lines
 from cartwise.operators.quality import with_delay_hours
 from cartwise.sources.schemas import LINE_COLUMNS, LINE_KEY_COLUMNS
-from cartwise.streaming.feed import read_latest, read_line_feed, run_to_end, start_append, start_keyed
+from cartwise.streaming.feed import FILES_PER_BATCH, read_latest, read_line_feed, run_to_end, start_append, start_keyed
 
 
 class FeedJob:
     """Paths of one streaming job: outputs and checkpoints under `root`."""
 
-    def __init__(self, spark: SparkSession, feed_path: str, root: str, max_files: int = 1):
+    def __init__(self, spark: SparkSession, feed_path: str, root: str, max_files: int = FILES_PER_BATCH):
         self.spark, self.feed_path, self.root, self.max_files = spark, feed_path, root.rstrip("/"), max_files
 
     def feed(self) -> DataFrame:
@@ -40,7 +40,7 @@ class FeedJob:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def stream_line_ingest(spark: SparkSession, feed_path: str, root: str, max_files: int = 1, available_now: bool = True) -> DataFrame:
+def stream_line_ingest(spark: SparkSession, feed_path: str, root: str, max_files: int = FILES_PER_BATCH, available_now: bool = True) -> DataFrame:
     """Append lines with NULL or positive sales to `root/lines` and the
     others, with a reason, to `root/lines_quarantine`; nothing is dropped for
     lateness. Returns the analysis line table."""
@@ -60,7 +60,7 @@ def stream_line_ingest(spark: SparkSession, feed_path: str, root: str, max_files
     return spark.read.parquet(job.out("lines")).select(*LINE_COLUMNS)
 
 
-def stream_household_totals(spark: SparkSession, feed_path: str, root: str, max_files: int = 1, available_now: bool = True) -> DataFrame:
+def stream_household_totals(spark: SparkSession, feed_path: str, root: str, max_files: int = FILES_PER_BATCH, available_now: bool = True) -> DataFrame:
     """Running spend, units and distinct baskets per household."""
     job = FeedJob(spark, feed_path, root, max_files)
     lines = shopper_lines(job.feed())
@@ -100,7 +100,7 @@ def _with_products(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def stream_daily_coupon_influence(
-    spark: SparkSession, feed_path: str, catalog: DataFrame, root: str, max_files: int = 1, available_now: bool = True
+    spark: SparkSession, feed_path: str, catalog: DataFrame, root: str, max_files: int = FILES_PER_BATCH, available_now: bool = True
 ) -> DataFrame:
     """Per day and category: households, coupon and plain lines and shares.
     A late line updates the day it belongs to, however late it arrives."""
@@ -147,7 +147,7 @@ def daily_coupon_influence_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_weekly_category_sales(
-    spark: SparkSession, feed_path: str, catalog: DataFrame, root: str, max_files: int = 1, available_now: bool = True
+    spark: SparkSession, feed_path: str, catalog: DataFrame, root: str, max_files: int = FILES_PER_BATCH, available_now: bool = True
 ) -> DataFrame:
     """Weekly per-category sales, units, lines, baskets and households; a
     late line corrects its own week."""
@@ -207,7 +207,7 @@ def _first_arrivals(path: str):
     return write
 
 
-def stream_resent_line_dedup(spark: SparkSession, feed_path: str, root: str, max_files: int = 1, available_now: bool = True) -> DataFrame:
+def stream_resent_line_dedup(spark: SparkSession, feed_path: str, root: str, max_files: int = FILES_PER_BATCH, available_now: bool = True) -> DataFrame:
     """Append each line once, with the earliest loaded_at of its copies.
 
     Copies equal in every column but loaded_at are one line. The state keeps
@@ -239,7 +239,7 @@ def stream_resent_line_dedup(spark: SparkSession, feed_path: str, root: str, max
 
 
 def stream_late_line_monitor(
-    spark: SparkSession, feed_path: str, root: str, lateness_hours: float = 48.0, max_files: int = 1, available_now: bool = True
+    spark: SparkSession, feed_path: str, root: str, lateness_hours: float = 48.0, max_files: int = FILES_PER_BATCH, available_now: bool = True
 ) -> DataFrame:
     """Per trip day: lines, late lines and the largest delay, kept current."""
     job = FeedJob(spark, feed_path, root, max_files)

@@ -42,12 +42,12 @@ def test_streams_survive_a_restart(spark, scratch):
     feed, out = f"{scratch}/feed", f"{scratch}/out"
     _land(first, feed, 2)
     runs = {
-        "ingest": lambda: stream.stream_line_ingest(spark, f"{feed}/load_*", f"{out}/ingest"),
-        "totals": lambda: stream.stream_household_totals(spark, f"{feed}/load_*", f"{out}/totals"),
-        "influence": lambda: stream.stream_daily_coupon_influence(spark, f"{feed}/load_*", catalog, f"{out}/influence"),
-        "weekly": lambda: stream.stream_weekly_category_sales(spark, f"{feed}/load_*", catalog, f"{out}/weekly"),
-        "dedup": lambda: stream.stream_resent_line_dedup(spark, f"{feed}/load_*", f"{out}/dedup"),
-        "late": lambda: stream.stream_late_line_monitor(spark, f"{feed}/load_*", f"{out}/late"),
+        "ingest": lambda: stream.stream_line_ingest(spark, f"{feed}/load_*", f"{out}/ingest", max_files=1),
+        "totals": lambda: stream.stream_household_totals(spark, f"{feed}/load_*", f"{out}/totals", max_files=1),
+        "influence": lambda: stream.stream_daily_coupon_influence(spark, f"{feed}/load_*", catalog, f"{out}/influence", max_files=1),
+        "weekly": lambda: stream.stream_weekly_category_sales(spark, f"{feed}/load_*", catalog, f"{out}/weekly", max_files=1),
+        "dedup": lambda: stream.stream_resent_line_dedup(spark, f"{feed}/load_*", f"{out}/dedup", max_files=1),
+        "late": lambda: stream.stream_late_line_monitor(spark, f"{feed}/load_*", f"{out}/late", max_files=1),
     }
     for run in runs.values():
         run().collect()
@@ -70,7 +70,7 @@ def test_resent_copies_in_later_batches_are_dropped(spark, scratch):
     lines.coalesce(1).write.parquet(f"{feed}/load_0000")
     # Made up for the test: the feed re-sends every line a day later.
     lines.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY")).coalesce(1).write.parquet(f"{feed}/load_0001")
-    got = stream.stream_resent_line_dedup(spark, f"{feed}/load_*", f"{scratch}/out").collect()
+    got = stream.stream_resent_line_dedup(spark, f"{feed}/load_*", f"{scratch}/out", max_files=1).collect()
     key = [c for c in lines.columns if c != "loaded_at"]
     want = lines.groupBy(*key).agg(F.min("loaded_at").alias("loaded_at")).select(*lines.columns).collect()
     assert diff(got, want) == ""
