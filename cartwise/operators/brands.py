@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions.joins import join_dimension
 from cartwise.functions.ratios import cents, percent, percent_units, round_ratio
 from cartwise.operators.cleaning import drop_nonpositive_sales, product_dimension, shopper_lines, with_products
 from cartwise.operators.pairs import item_pairs
@@ -230,6 +231,30 @@ def basket_brand_pairs(lines: DataFrame, catalog: DataFrame, min_baskets: int =
     )
 
 
+def category_cross_shopping(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per pair of categories (commodity_1 before commodity_2, NULL first):
+    households that bought both at any time, each category's shoppers, and
+    the percent of each category's shoppers who also bought the other."""
+    joined = shopper_products(lines, catalog)
+    categories = product_dimension(catalog).select("commodity").distinct()
+    pairs = item_pairs(joined, categories, ["household"], ["commodity"], ["commodity"])
+    # One row per category: bounded by the catalog, broadcast after a check.
+    shoppers = joined.groupBy("commodity").agg(F.count_distinct("household").alias("n"))
+    first = shoppers.select(F.col("commodity").alias("_c1"), F.col("n").alias("shoppers_1"))
+    second = shoppers.select(F.col("commodity").alias("_c2"), F.col("n").alias("shoppers_2"))
+    out = join_dimension(pairs, first, F.col("commodity_1").eqNullSafe(F.col("_c1")))
+    out = join_dimension(out, second, F.col("commodity_2").eqNullSafe(F.col("_c2")))
+    return out.select(
+        "commodity_1",
+        "commodity_2",
+        F.col("n").alias("both_households"),
+        "shoppers_1",
+        "shoppers_2",
+        percent(F.col("n"), F.col("shoppers_1"), 2).alias("share_of_1"),
+        percent(F.col("n"), F.col("shoppers_2"), 2).alias("share_of_2"),
+    )
+
+
 def coupon_influence(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per day and category: households shopping, lines with and without a
     coupon, and both shares of all the group's lines."""

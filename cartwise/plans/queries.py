@@ -277,6 +277,12 @@ def store_category_penetration(spark: SparkSession, folder: str) -> DataFrame:
     return brands.store_category_penetration(t.lines, t.catalog)
 
 
+def category_cross_shopping(spark: SparkSession, folder: str) -> DataFrame:
+    """Households buying both categories of each category pair."""
+    t = _t(spark, folder)
+    return brands.category_cross_shopping(t.lines, t.catalog)
+
+
 def household_category_trajectory(spark: SparkSession, folder: str) -> DataFrame:
     """First, last and repeat weeks of each household in each category."""
     t = _t(spark, folder)
