@@ -11,6 +11,7 @@ started again and readers never see a half-written table.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,28 +184,49 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str | None = Non
     def publish(name: str, df: DataFrame) -> DataFrame:
         return publish_table(df, root, name, version=run_id)
 
-    publish("lines_quarantine", line_q)
-    publish("products_quarantine", product_q)
-    publish("promotions_quarantine", promo_q)
+    def run_all(steps: dict) -> dict:
+        # Independent writes are submitted side by side so one job's tail
+        # stages do not leave the rest of the cluster idle.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            futures = {name: pool.submit(step) for name, step in steps.items()}
+            return {name: f.result() for name, f in futures.items()}
+
+    def summary_export() -> DataFrame:
+        summary = publish("household_summary_export", households.household_summary(clean_lines))
+        export_csv(summary, f"{root}/household_summary_export/v={run_id}_csv", mode="overwrite")
+        return summary
+
+    def loyalty_export() -> DataFrame:
+        report = publish("loyalty_retention_report", brands.loyalty_retention_report(clean_lines, products))
+        export_csv(report, f"{root}/loyalty_retention_report/v={run_id}_csv", mode="overwrite")
+        return report
+
     # Later jobs read the published clean tables, so the heavy inputs are
     # scanned once and every result agrees with the stored inputs.
-    written = {
-        "ingest_basket_lines": publish("ingest_basket_lines", kept),
-        "ingest_product_catalog": publish("ingest_product_catalog", products),
-        "ingest_promo_calendar": publish("ingest_promo_calendar", promotions),
-        "data_quality_audit": publish("data_quality_audit", quality.data_quality_audit(lines, catalog, promos)),
-    }
+    written = run_all(
+        {
+            "lines_quarantine": lambda: publish("lines_quarantine", line_q),
+            "products_quarantine": lambda: publish("products_quarantine", product_q),
+            "promotions_quarantine": lambda: publish("promotions_quarantine", promo_q),
+            "ingest_basket_lines": lambda: publish("ingest_basket_lines", kept),
+            "ingest_product_catalog": lambda: publish("ingest_product_catalog", products),
+            "ingest_promo_calendar": lambda: publish("ingest_promo_calendar", promotions),
+            "data_quality_audit": lambda: publish("data_quality_audit", quality.data_quality_audit(lines, catalog, promos)),
+        }
+    )
     clean_lines = written["ingest_basket_lines"]
-    summary = publish("household_summary_export", households.household_summary(clean_lines))
-    export_csv(summary, f"{root}/household_summary_export/v={run_id}_csv", mode="overwrite")
-    written["household_summary_export"] = summary
-    written["brand_pairs_table"] = publish("brand_pairs_table", brands.brand_pairs(clean_lines, products))
-    written["coupon_influence_table"] = publish("coupon_influence_table", brands.coupon_influence(clean_lines, products))
-    written["rfm_table"] = publish("rfm_table", households.rfm(clean_lines))
-    report = publish("loyalty_retention_report", brands.loyalty_retention_report(clean_lines, products))
-    export_csv(report, f"{root}/loyalty_retention_report/v={run_id}_csv", mode="overwrite")
-    written["loyalty_retention_report"] = report
-    segments = segment_and_export(summary, work)
+    written.update(
+        run_all(
+            {
+                "household_summary_export": summary_export,
+                "brand_pairs_table": lambda: publish("brand_pairs_table", brands.brand_pairs(clean_lines, products)),
+                "coupon_influence_table": lambda: publish("coupon_influence_table", brands.coupon_influence(clean_lines, products)),
+                "rfm_table": lambda: publish("rfm_table", households.rfm(clean_lines)),
+                "loyalty_retention_report": loyalty_export,
+            }
+        )
+    )
+    segments = segment_and_export(written["household_summary_export"], work)
     written["household_segmentation"] = publish("household_segmentation", segments)
     counts = [(name, written[name].count()) for name in NIGHTLY_JOBS]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
