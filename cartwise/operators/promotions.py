@@ -1,5 +1,6 @@
 """Promotion effects: sales in promoted store-weeks against the rest, and
-units per line by in-store display type and by mailer placement.
+units per line by in-store display type and by mailer placement, and
+repurchase after a first purchase made on promotion.
 
 The promotion calendar is bounded (a few hundred thousand rows whatever
 the line volume), so it is broadcast once its size has been checked.
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.joins import join_dimension
 from cartwise.functions.ratios import percent, round_ratio
+from cartwise.operators.brands import shopper_products
 from cartwise.operators.cleaning import distinct_promos, drop_nonpositive_sales, with_products
 
 PROMO_KEY = ["upc", "store", "week"]
@@ -72,3 +74,52 @@ def promo_display_effect(lines: DataFrame, catalog: DataFrame, promos: DataFrame
 def promo_feature_effect(lines: DataFrame, catalog: DataFrame, promos: DataFrame) -> DataFrame:
     """Per category and mailer placement: lines, units and units per line."""
     return _placement_effect(lines, catalog, promos, "feature_desc", "feature")
+
+
+def _nulls_last(c: str):
+    return [F.col(c).isNull(), F.col(c)]
+
+
+def promo_trial_retention(lines: DataFrame, catalog: DataFrame, promos: DataFrame) -> DataFrame:
+    """Per category: households whose first purchase of a brand was made in
+    a store-week where that product was promoted, and how many bought the
+    brand again in that category on a later day outside a promotion.
+
+    The first line of a (household, brand) is the smallest by day, time of
+    day, basket and upc (NULLs last), promoted lines first; it is found with
+    a min over a struct, combined map-side, as for coupon trials.
+    """
+    keys = keyed_promos(promos).select(*PROMO_KEY).distinct().withColumn("_promoted", F.lit(1))
+    joined = join_dimension(shopper_products(lines, catalog), keys, PROMO_KEY, "left").withColumn(
+        "promoted", F.coalesce(F.col("_promoted"), F.lit(0))
+    )
+    order_key = F.struct(
+        *_nulls_last("day"),
+        *_nulls_last("time_of_transaction"),
+        *_nulls_last("basket"),
+        *_nulls_last("upc"),
+        -F.col("promoted"),
+        F.col("commodity"),
+    )
+    trials = (
+        joined.groupBy("household", "brand")
+        .agg(F.min(F.struct(order_key.alias("key"), F.col("promoted"), F.col("day"), F.col("commodity"))).alias("f"))
+        .where(F.col("f.promoted") == 1)
+        .select("household", "brand", F.col("f.day").alias("day"), F.col("f.commodity").alias("commodity"))
+    )
+    last_plain = (
+        joined.where((F.col("promoted") == 0) & F.col("brand").isNotNull())
+        .groupBy("household", "brand", "commodity")
+        .agg(F.max("day").alias("last_plain_day"))
+    )
+    retained = trials.join(last_plain, ["household", "brand", "commodity"], "left").select(
+        "commodity", "household", F.coalesce(F.col("last_plain_day") > F.col("day"), F.lit(False)).cast("int").alias("r")
+    )
+    per_household = retained.groupBy("commodity", "household").agg(F.max("r").alias("r"))
+    counts = per_household.groupBy("commodity").agg(
+        F.count(F.lit(1)).alias("total_promo_trial_households"),
+        F.count_if(F.col("r") == 1).alias("retained_without_promotion"),
+    )
+    return counts.withColumn(
+        "retention_rate_percent", percent(F.col("retained_without_promotion"), F.col("total_promo_trial_households"), 2)
+    ).orderBy(F.col("commodity").asc_nulls_last())

@@ -316,6 +316,12 @@ def promo_display_effect(spark: SparkSession, folder: str) -> DataFrame:
     return promotions.promo_display_effect(t.lines, t.catalog, t.promos)
 
 
+def promo_trial_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Repurchase outside a promotion after a first purchase on promotion."""
+    t = _t(spark, folder)
+    return promotions.promo_trial_retention(t.lines, t.catalog, t.promos)
+
+
 def promo_feature_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Units per line by mailer placement per category."""
     t = _t(spark, folder)
