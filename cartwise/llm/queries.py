@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import passages, simhash
+from cartwise.llm import exact, multiset, passages, simhash
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +30,24 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(documents(spark, folder), shingle_words=3, max_distance=3)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def multiset_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Additive paragraph fingerprint of every document and of its text after
+    an edit, with how alike they and the next document are."""
+    found = multiset.compare_with_edits(documents(spark, folder).select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        multiset.digits(F.col("lanes")).alias("fingerprint"),
+        multiset.digits(F.col("edited_lanes")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
+
+
+def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the copy that stays and how many there are."""
+    found = exact.exact_duplicates(documents(spark, folder))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
