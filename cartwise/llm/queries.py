@@ -6,10 +6,12 @@ and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import exact, multiset, passages, simhash
+from cartwise.llm import exact, multiset, passages, pieces, simhash
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +53,18 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the copy that stays and how many there are."""
     found = exact.exact_duplicates(documents(spark, folder))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Token count and digests of the SentencePiece ids of every document and
+    of the text they decode to. `model` is the model's file; by default
+    piece_bpe_32k.model in the folder that TOKENIZER_DIR names."""
+    vocabulary = pieces.read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.encode(documents(spark, folder).select("doc_id", "text"), vocabulary).drop("text")
+    digests = pieces.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+    return digests
