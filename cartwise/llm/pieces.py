@@ -30,7 +30,7 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 
 SPACE = "▁"
 # Words and pairs of pieces that a Python worker remembers, some 300 bytes each.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import exact, multiset, passages, pieces, simhash
+from cartwise.llm import exact, multiset, packing, passages, pieces, simhash
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +68,15 @@ def piece_round_trip(spark: SparkSession, folder: str, model: str | None = None)
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
     return digests
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents in sequences of at most 4,096 tokens. `tokenizer` is the
+    tokenizer's file; by default word_bpe_49k.json in TOKENIZER_DIR."""
+    found = packing.pack(documents(spark, folder), read_tokenizer(tokenizer), end_id=2)
+    return found.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def read_tokenizer(path: str | None = None) -> str:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
