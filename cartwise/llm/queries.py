@@ -8,16 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import exact, multiset, packing, passages, pieces, simhash
+from cartwise.llm import exact, language, multiset, packing, passages, pieces, quality, simhash
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def _remainder(n: int) -> Column:
+    """A fixed way to hold out documents: the CRC-32 of the doc_id's digits modulo n."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n, F.lit(-1))
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Words per document that repeat an earlier 20-word passage, and a digest
     of the text without them."""
@@ -80,3 +85,18 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
 def read_tokenizer(path: str | None = None) -> str:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         return file.read()
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter is held out of training."""
+    docs = documents(spark, folder).withColumn("held_out", _remainder(4) == 2)
+    model = language.fit(docs.where("NOT held_out"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document to be a good one; labels of a fifth are
+    held out of training."""
+    docs = documents(spark, folder).select("doc_id", (_remainder(5) == 0).alias("held_out"), "text")
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where(_remainder(5) != 0)
+    return quality.score_quality(docs, labels).withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
