@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import exact, language, multiset, packing, passages, pieces, quality, simhash
+from cartwise.llm import exact, language, lines, multiset, packing, passages, pieces, quality, simhash
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +100,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", (_remainder(5) == 0).alias("held_out"), "text")
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where(_remainder(5) != 0)
     return quality.score_quality(docs, labels).withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per document that are like an earlier line of the corpus, and a
+    digest of the text without them."""
+    cut = lines.drop_similar_lines(documents(spark, folder).select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
