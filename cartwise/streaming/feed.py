@@ -28,6 +28,7 @@ FILES_PER_BATCH = 64
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PREALLOCATE = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 _DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
@@ -35,10 +36,13 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session chose a provider.
 
     Exact distinct counts keep one state key per basket or household; the
-    default provider holds all of it on the executor heap.
+    default provider holds all of it on the executor heap. There is a store for
+    each shuffle partition, so none takes disk before it has something to write.
     """
     if spark.conf.get(_STATE_PROVIDER, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
         spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    if spark.conf.get(_PREALLOCATE, None) is None:
+        spark.conf.set(_PREALLOCATE, "false")
 
 
 def read_line_feed(spark: SparkSession, feed_path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
