@@ -190,7 +190,7 @@ def household_summary(lines: DataFrame, fanout_compat: bool = False) -> DataFram
         .where(F.col("any_valid") == 1)
     )
     out = households.join(shopping_days(kept), "household", "left")
-    spend, units = F.col("total_spend"), F.col("total_units")
+    spend, units = F.col("total_spend").cast("decimal(28,2)"), F.col("total_units")
     if fanout_compat:
         days = F.coalesce(F.col("n_days"), F.lit(0))
         spend = (spend * days).cast("decimal(38,2)")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartwise.operators import brands, clustering, households, quality
 from cartwise.operators.cleaning import split_catalog, split_nonpositive_sales, split_promos
 from cartwise.sources.readers import Tables, read_summary_csv
-from cartwise.sources.sinks import export_csv, materialize_table, publish_table, read_published, run_folder
+from cartwise.sources.sinks import export_csv, materialize_table, publish_csv, publish_table, read_published, run_folder
 
 
 def _root(spark: SparkSession, out_root: str | None, job: str) -> str:
@@ -170,7 +170,9 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str | None = Non
 
     Each result is published as a new version under `out_root`; readers
     switch to it only when it is complete. Rerunning with the same `run_id`
-    after a stop rewrites that run's versions and gives the same tables.
+    after a stop gives the same tables. The latest CSV exports are published
+    as `<table>_csv` (see `sinks.published_folder`), and `segment_model.json`
+    under `out_root` is the latest model.
     """
     root = _root(spark, out_root, "nightly_refresh")
     run_id = run_id or uuid.uuid4().hex
@@ -179,7 +181,6 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str | None = Non
     kept, line_q = split_nonpositive_sales(lines)
     products, product_q = split_catalog(catalog)
     promotions, promo_q = split_promos(promos)
-    work = f"{root}/_work/{run_id}"
 
     def publish(name: str, df: DataFrame) -> DataFrame:
         return publish_table(df, root, name, version=run_id)
@@ -193,12 +194,12 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str | None = Non
 
     def summary_export() -> DataFrame:
         summary = publish("household_summary_export", households.household_summary(clean_lines))
-        export_csv(summary, f"{root}/household_summary_export/v={run_id}_csv", mode="overwrite")
+        publish_csv(summary, root, "household_summary_export_csv", run_id)
         return summary
 
     def loyalty_export() -> DataFrame:
         report = publish("loyalty_retention_report", brands.loyalty_retention_report(clean_lines, products))
-        export_csv(report, f"{root}/loyalty_retention_report/v={run_id}_csv", mode="overwrite")
+        publish_csv(report, root, "loyalty_retention_report_csv", run_id)
         return report
 
     # Later jobs read the published clean tables, so the heavy inputs are
@@ -226,8 +227,10 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str | None = Non
             }
         )
     )
-    segments = segment_and_export(written["household_summary_export"], work)
+    segments, model = clustering.segment_households(written["household_summary_export"])
     written["household_segmentation"] = publish("household_segmentation", segments)
+    publish_csv(written["household_segmentation"], root, "household_segmentation_csv", run_id)
+    model.save(spark, f"{root}/segment_model.json")
     counts = [(name, written[name].count()) for name in NIGHTLY_JOBS]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -11,8 +11,10 @@ tables make that exact without re-reading old lines:
 
 A touched household is recomputed from its rows in those tables, and the
 summary is republished with the other households unchanged. Each run's
-cutoff is recorded under `cutoffs/` and the latest one committed last; a run stopped before that simply runs again and
-overwrites its own run folders, so nothing is counted twice.
+cutoff is recorded under `cutoffs/`. The commit, written last, names the run,
+its cutoff and the summary it left. A run stopped before that runs again from
+the committed summary and overwrites its own slices of the history, so nothing
+is counted twice.
 """
 
 from __future__ import annotations
@@ -27,18 +29,19 @@ from cartwise.operators.cleaning import shopper_lines
 from cartwise.operators.households import mean_gap_rounded
 from cartwise.sources.readers import Tables
 from cartwise.sources.schemas import HOUSEHOLD_SUMMARY
-from cartwise.sources.sinks import publish_table, read_published, read_text_file, run_folder, write_text_file
+from cartwise.sources.sinks import publish_table, published_folder, read_text_file, run_folder, write_text_file
 
 COMMIT_FILE = "_COMMITTED"
+SUMMARY = "household_summary"
 
 
-def last_commit(spark: SparkSession, store: str) -> tuple[int, dt.datetime | None]:
-    """(number of the last committed run, its loaded_at cutoff)."""
+def last_commit(spark: SparkSession, store: str) -> tuple[int, dt.datetime | None, str | None]:
+    """(number of the last committed run, its loaded_at cutoff, its summary's folder)."""
     text = read_text_file(spark, f"{store}/{COMMIT_FILE}")
     if not text:
-        return 0, None
-    run, cutoff = text.strip().split(",", 1)
-    return int(run), dt.datetime.fromisoformat(cutoff)
+        return 0, None, None
+    run, cutoff, summary = text.strip().split(",", 2)
+    return int(run), dt.datetime.fromisoformat(cutoff), f"{store}/{SUMMARY}/{summary}"
 
 
 def _basket_delta(lines: DataFrame) -> DataFrame:
@@ -87,9 +90,9 @@ def _recompute(baskets: DataFrame, days: DataFrame) -> DataFrame:
 def upsert_run(spark: SparkSession, lines: DataFrame, store: str, cutoff: dt.datetime) -> DataFrame:
     """One run: merge lines loaded after the last committed cutoff and up to
     `cutoff` into the summary stored under `store`; return the summary."""
-    prev_run, prev_cutoff = last_commit(spark, store)
+    prev_run, prev_cutoff, prev_summary = last_commit(spark, store)
     if prev_cutoff is not None and cutoff <= prev_cutoff:
-        return read_published(spark, store, "household_summary")
+        return spark.read.parquet(prev_summary)
     run = prev_run + 1
     window = F.col("loaded_at") <= F.lit(cutoff)
     if prev_cutoff is not None:
@@ -106,14 +109,15 @@ def upsert_run(spark: SparkSession, lines: DataFrame, store: str, cutoff: dt.dat
     ).distinct()
     fresh = _recompute(history_b.join(touched, "household", "left_semi"), history_d.join(touched, "household", "left_semi"))
     if prev_run:
-        old = read_published(spark, store, "household_summary").join(touched, "household", "left_anti")
+        old = spark.read.parquet(prev_summary).join(touched, "household", "left_anti")
         merged = old.unionByName(fresh)
     else:
         merged = fresh
     merged = merged.select(*[F.col(f.name).cast(f.dataType) for f in HOUSEHOLD_SUMMARY.fields])
-    summary = publish_table(merged, store, "household_summary", version=f"run{run}")
+    summary = publish_table(merged, store, SUMMARY, version=f"run{run}")
     write_text_file(spark, f"{store}/cutoffs/run={run:06d}", cutoff.isoformat())
-    write_text_file(spark, f"{store}/{COMMIT_FILE}", f"{run},{cutoff.isoformat()}")
+    version = published_folder(spark, store, SUMMARY).rpartition("/")[2]
+    write_text_file(spark, f"{store}/{COMMIT_FILE}", f"{run},{cutoff.isoformat()},{version}")
     return summary
 
 

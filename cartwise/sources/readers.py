@@ -8,6 +8,7 @@ silently turning into NULLs further down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise.sources import schemas
@@ -79,9 +80,12 @@ def load_promo_calendar(spark: SparkSession, path: str, fmt: str = "parquet") ->
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported household summary back with its six declared types.
 
-    Empty fields become NULL; a malformed row fails the job.
+    Empty fields become NULL; a malformed row fails the job. Spark parses only
+    the columns a query needs, so all of them are read once to find such rows.
     """
-    return load_table(spark, path, schemas.HOUSEHOLD_SUMMARY, "csv", "household_summary")
+    summary = load_table(spark, path, schemas.HOUSEHOLD_SUMMARY, "csv", "household_summary")
+    summary.agg(F.bit_xor(F.xxhash64(*summary.columns))).first()
+    return summary
 
 
 class Tables:

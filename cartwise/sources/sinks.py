@@ -71,10 +71,10 @@ def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(staging, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(staging, target):
-        raise RuntimeError(f"could not publish {path}")
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(staging), fs.makeQualified(target), options)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
@@ -89,23 +89,49 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         reader.close()
 
 
+def _new_version(root: str, name: str, version: str | None) -> str:
+    """A folder that no earlier attempt at this version has written to."""
+    attempt = uuid.uuid4().hex
+    return f"{root.rstrip('/')}/{name}/v={version}.{attempt}" if version else f"{root.rstrip('/')}/{name}/v={attempt}"
+
+
+def _switch_to(spark: SparkSession, folder: str) -> None:
+    table, _, version = folder.rpartition("/")
+    _write_text_atomically(spark, f"{table}/{POINTER}", version)
+
+
 def publish_table(df: DataFrame, root: str, name: str, version: str | None = None) -> DataFrame:
     """Write `df` as a new version of table `name` under `root`, then switch
-    readers to it atomically. Returns the published table."""
-    spark = df.sparkSession
-    version = version or uuid.uuid4().hex
-    folder = f"{root.rstrip('/')}/{name}/v={version}"
-    df.write.mode("overwrite").parquet(folder)
-    _write_text_atomically(spark, f"{root.rstrip('/')}/{name}/{POINTER}", f"v={version}")
-    return spark.read.parquet(folder)
+    readers to it atomically. Returns the published table.
 
+    Every attempt writes a folder of its own, so a stopped run can be repeated
+    under the same `version` while readers go on with what is published."""
+    folder = _new_version(root, name, version)
+    df.write.parquet(folder)
+    _switch_to(df.sparkSession, folder)
+    return df.sparkSession.read.parquet(folder)
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current version of a table written by `publish_table`."""
+
+def publish_csv(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
+    """`export_csv` as a new version of `name`, published like a table.
+    `published_folder` finds the latest."""
+    folder = _new_version(root, name, version)
+    export_csv(df, folder)
+    _switch_to(df.sparkSession, folder)
+    return folder
+
+
+def published_folder(spark: SparkSession, root: str, name: str) -> str:
+    """The folder that holds the current version of `name`."""
     current = _read_text(spark, f"{root.rstrip('/')}/{name}/{POINTER}")
     if current is None:
         raise FileNotFoundError(f"no published version of {name} under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}/{current.strip()}")
+    return f"{root.rstrip('/')}/{name}/{current.strip()}"
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current version of a table written by `publish_table`."""
+    return spark.read.parquet(published_folder(spark, root, name))
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

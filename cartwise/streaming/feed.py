@@ -13,6 +13,7 @@ of each key from its latest batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,8 +92,8 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | N
     """
     try:
         log = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != BATCH]

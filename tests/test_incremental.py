@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwise.operators import brands, households
@@ -82,7 +83,7 @@ def test_upsert_equals_full_rebuild_and_restarts_cleanly(spark, scratch):
     cutoffs = upsert.load_cutoffs(lines, 3)
     upsert.upsert_run(spark, lines, store, cutoffs[0])
     # A run that stops before committing leaves its run folders behind.
-    run, _ = upsert.last_commit(spark, store)
+    run, *_ = upsert.last_commit(spark, store)
     delta = lines.where(F.col("loaded_at") > cutoffs[0]).limit(10)
     delta.select("household", "day").write.mode("overwrite").parquet(f"{store}/days/run={run + 1}")
     for cutoff in cutoffs[1:]:
@@ -95,6 +96,24 @@ def test_upsert_equals_full_rebuild_and_restarts_cleanly(spark, scratch):
     assert diff(unchanged.collect(), summary.collect()) == ""
 
 
+def test_upsert_recovers_from_a_stop_after_each_write(spark, scratch, monkeypatch):
+    lines = Tables(spark, data("odd")).lines
+    first, last = upsert.load_cutoffs(lines, 2)
+    upsert.upsert_run(spark, lines, scratch, first)
+    for writer in ("publish_table", "published_folder", "write_text_file"):
+
+        def stop(*args, _write=getattr(upsert, writer), **kwargs):
+            _write(*args, **kwargs)
+            raise InterruptedError
+
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(upsert, writer, stop)
+            upsert.upsert_run(spark, lines, scratch, last)
+        assert upsert.last_commit(spark, scratch)[0] == 1
+    summary = upsert.upsert_run(spark, lines, scratch, last)
+    assert diff(summary.collect(), households.household_summary(lines).collect()) == ""
+
+
 def test_continuous_mode_returns_running_queries(spark, scratch):
     lines = Tables(spark, data("sf0.001")).lines
     feed, out = f"{scratch}/feed", f"{scratch}/out"

@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cartwise.operators import households
-from cartwise.plans import jobs
+from cartwise.operators import clustering, households
+from cartwise.plans import jobs, queries
 from cartwise.sources import readers, sinks
 from cartwise.sources.schemas import HOUSEHOLD_SUMMARY
 from tests.compare import diff
@@ -57,6 +57,31 @@ def test_publish_switches_versions(spark, scratch):
     assert sinks.read_published(spark, scratch, "t").count() == 5
 
 
+def test_readers_keep_the_old_version_until_a_repeated_run_is_done(spark, scratch):
+    sinks.publish_table(spark.range(3), scratch, "t", version="a")
+    reader = sinks.read_published(spark, scratch, "t")
+    stops = spark.range(9).selectExpr("CASE WHEN id = 8 THEN raise_error('stopped') ELSE id END AS id")
+    with pytest.raises(Exception, match="stopped"):
+        sinks.publish_table(stops, scratch, "t", version="a")
+    assert reader.count() == sinks.read_published(spark, scratch, "t").count() == 3
+    sinks.publish_table(spark.range(5), scratch, "t", version="a")
+    assert reader.count() == 3
+    assert sinks.read_published(spark, scratch, "t").count() == 5
+
+
+def test_a_malformed_row_fails_whatever_is_read(spark, scratch):
+    path = f"{scratch}/bad.csv"
+    with open(path, "w") as file:
+        file.write("household,total_spend,total_transactions,total_units,avg_days_between_purchases,couponed_usage_rate\n1,2.00,3,x,4.0,5.0\n")
+    with pytest.raises(Exception):
+        readers.read_summary_csv(spark, path).select("household").count()
+
+
+def test_summary_types(spark):
+    for name in ("household_summary", "impute_interval"):
+        assert dict(getattr(queries, name)(spark, data("sf0.001")).dtypes)["total_spend"] == "decimal(28,2)"
+
+
 def test_ingest_is_a_partition_and_reruns_the_same(spark, scratch):
     folder = data("odd")
     raw = readers.Tables(spark, folder).lines
@@ -84,4 +109,9 @@ def test_nightly_refresh_reports_and_reruns(spark, scratch):
     again = {r.table_name: r.row_count for r in jobs.nightly_refresh(spark, folder, scratch, run_id="r1").collect()}
     assert again == report
     summary = jobs.read_refreshed(spark, scratch, "household_summary_export")
+    exported = readers.read_summary_csv(spark, sinks.published_folder(spark, scratch, "household_summary_export_csv"))
+    assert diff(exported.collect(), summary.collect()) == ""
+    model = clustering.SegmentModel.load(spark, f"{scratch}/segment_model.json")
+    segments = jobs.read_refreshed(spark, scratch, "household_segmentation").select("household", "cluster", "segment")
+    assert diff(model.score(summary).collect(), segments.collect()) == ""
     assert summary.count() == report["household_summary_export"]
