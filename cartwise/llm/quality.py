@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
+from operator import itemgetter
 from typing import NamedTuple
 from zlib import crc32
 
@@ -51,29 +53,33 @@ def _signs() -> tuple[np.ndarray, np.ndarray]:
     return rng.integers(0, DIMENSIONS, (BUCKETS, SIGNS)), rng.choice([-1.0, 1.0], (BUCKETS, SIGNS))
 
 
-_known: dict[str, int] = {}
+class _Buckets(dict):
+    """The bucket of each word as it is written; a bounded number is remembered."""
 
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        bucket = self[word] = crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS
+        return bucket
 
-def _bucket(word: str) -> int:
-    """The bucket of a word as it is written."""
-    if len(_known) >= REMEMBERED:
-        _known.clear()
-    return _known.setdefault(word, crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS)
+
+_bucket_of = _Buckets()
 
 
 def _words(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(number of the text, bucket) of all words, in blocks of bounded size."""
-    rows, buckets = [], []
+    rows, buckets, size = [], [], 0
     for row, text in enumerate(texts):
-        for match in WORD.finditer(text or ""):
-            word = match[0]
-            buckets.append(_known[word] if word in _known else _bucket(word))
-            rows.append(row)
-            if len(rows) == WORDS_AT_ONCE:
-                yield np.array(rows), np.array(buckets)
-                rows, buckets = [], []
+        words = map(itemgetter(0), WORD.finditer(text or ""))
+        while own := list(map(_bucket_of.__getitem__, islice(words, WORDS_AT_ONCE))):
+            rows.append(np.full(len(own), row))
+            buckets.append(np.array(own))
+            size += len(own)
+            if size >= WORDS_AT_ONCE:
+                yield np.concatenate(rows), np.concatenate(buckets)
+                rows, buckets, size = [], [], 0
     if rows:
-        yield np.array(rows), np.array(buckets)
+        yield np.concatenate(rows), np.concatenate(buckets)
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:

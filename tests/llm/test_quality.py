@@ -46,8 +46,8 @@ def test_word_vectors_are_sums_over_neighbours(spark):
     plain = np.zeros_like(signs)
     for words in map(str.split, texts.values()):
         for a, b in zip(words, words[1:], strict=False):
-            plain[quality._bucket(a)] += signs[quality._bucket(b)]
-            plain[quality._bucket(b)] += signs[quality._bucket(a)]
+            plain[quality._bucket_of[a]] += signs[quality._bucket_of[b]]
+            plain[quality._bucket_of[b]] += signs[quality._bucket_of[a]]
     plain /= np.maximum(np.linalg.norm(plain, axis=1, keepdims=True), 1e-9)
     assert np.allclose(quality.word_vectors(documents(spark, texts)), plain, atol=1e-6)
 
