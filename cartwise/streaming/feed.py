@@ -29,7 +29,13 @@ FILES_PER_BATCH = 64
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PREALLOCATE = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+# For many small stores: no disk before there is something to write, and one
+# limit on the memory that all stores of an executor take outside its heap.
+_SMALL_STORES = {
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+}
 _DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
@@ -38,12 +44,13 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
 
     Exact distinct counts keep one state key per basket or household; the
     default provider holds all of it on the executor heap. There is a store for
-    each shuffle partition, so none takes disk before it has something to write.
+    each shuffle partition, so each has to be small; settings of the session stay.
     """
     if spark.conf.get(_STATE_PROVIDER, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
         spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    if spark.conf.get(_PREALLOCATE, None) is None:
-        spark.conf.set(_PREALLOCATE, "false")
+    for name, value in _SMALL_STORES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def read_line_feed(spark: SparkSession, feed_path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
