@@ -28,7 +28,7 @@ from cartwise.llm.words import GAP, word_blocks
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
 TEXT_BYTES_AT_ONCE = 1 << 20
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 19
 # Text whose edges meet in one group, which bounds the memory of a task.
 GROUP_BYTES = 8 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -278,8 +278,8 @@ def drop_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFram
 
     @F.pandas_udf("kept_text string, n_words long, n_removed long")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = [_cut(text, spans) for text, spans in zip(texts, found, strict=True)]
-        return pd.DataFrame([(text.decode(), n, gone) for text, n, gone in rows], columns=["kept_text", "n_words", "n_removed"])
+        cuts = (_cut(text, spans) for text, spans in zip(texts, found, strict=True))
+        return pd.DataFrame([(text.decode(), n, gone) for text, n, gone in cuts], columns=["kept_text", "n_words", "n_removed"])
 
     spans = spans.withColumnRenamed("doc_id", "_doc_id")
     joined = docs.join(spans, F.col("doc_id") == F.col("_doc_id"), "left").drop("_doc_id")
