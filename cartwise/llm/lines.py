@@ -26,6 +26,7 @@ SHINGLE = 8
 BANDS = 12
 BAND_ROWS = 4
 SIMILARITY = 0.8
+WHITE_SPACE = " \t\r\x0b\x0c"
 CHARACTERS_AT_ONCE = 1 << 19
 
 
@@ -33,7 +34,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Columns doc_id, line (number), form and id of all lines that aren't blank.
     The form, without outer white space and in lower case, is what counts."""
     split = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "form"))
-    split = split.withColumn("form", F.lower(F.regexp_replace("form", r"^\s+|\s+$", ""))).where("form <> ''")
+    split = split.withColumn("form", F.lower(F.trim("form", F.lit(WHITE_SPACE)))).where("form <> ''")
     return split.withColumn("id", F.xxhash64("form"))
 
 
@@ -148,7 +149,7 @@ def drop_similar_lines(docs: DataFrame) -> DataFrame:
         rows = []
         for text, stays, numbers in zip(texts, whole, found, strict=True):
             lines, keep = text.split("\n"), set(() if numbers is None else numbers)
-            left = lines if stays else [line for i, line in enumerate(lines) if i in keep or not line.strip()]
+            left = lines if stays else [line for i, line in enumerate(lines) if i in keep or not line.strip(WHITE_SPACE)]
             rows.append(("\n".join(left), len(lines), len(lines) - len(left)))
         return pd.DataFrame(rows, columns=["kept_text", "n_lines", "n_removed"])
 
