@@ -124,30 +124,57 @@ class Packer:
 
 class WordTokenizer:
     """Ids of whole texts. If the tokenizer drops white space, words are looked
-    up, and only new ones are handed to it."""
+    up, and only new ones are handed to it, many in one text."""
+
+    BETWEEN = b"\0"
+    LAST_SIGNS = b"!#$%&*,.:;?"
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
-        a, b, *together = self._encode([b"a", b"b", b"a b", b" a\n\tb "])
-        self.by_word = set(together) == {a + b}
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        a, b, both, spaced, between = map(self._encode, [b"a", b"b", b"a b", b" a\n\tb ", self.BETWEEN])
+        self.by_word = len(between) == 1 and a.tolist() + b.tolist() == both.tolist() == spaced.tolist()
+        self.between = between[0]
+        tail = self.LAST_SIGNS + self.LAST_SIGNS
+        self.by_sign = np.array_equal(self._encode(b"a" + tail), [*a, *self._encode(tail)])
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
+
+    def _parts(self, word: bytes) -> tuple[bytes, ...]:
+        """A word and the signs after it, if the tokenizer keeps them apart."""
+        core = word.rstrip(self.LAST_SIGNS)
+        return (core, word[len(core) :]) if self.by_sign and core != word and core[-1:].isalnum() else (word,)
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words in one text, with a word between them that has one id
+        and that none of them contains."""
+        parts = {word: self._parts(word) for word in words}
+        new = {part for both in parts.values() for part in both}.difference(self.known)
+        apart = [part for part in new if self.BETWEEN in part]
+        self.known.update((part, self._encode(part).tobytes()) for part in apart)
+        together = list(new.difference(apart))
+        ids = self._encode((b" " + self.BETWEEN + b" ").join(together))
+        ends = [*np.flatnonzero(ids == self.between).tolist(), len(ids)]
+        data, start = ids.tobytes(), 0
+        for part, end in zip(together, ends if together else [], strict=True):
+            self.known[part] = data[4 * start : 4 * end]
+            start = end + 1
+        self.known.update((word, b"".join(map(self.known.__getitem__, both))) for word, both in parts.items() if len(both) > 1)
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         for text in texts:
             if not self.by_word:
-                yield from self._encode([text])
+                yield self._encode(text).tobytes()
                 continue
             words = text.split()
-            if new := list(set(words).difference(self.known)):
-                if len(self.known) + len(new) > REMEMBERED:
-                    self.known.clear()
-                    new = list(set(words))
-                self.known.update(zip(new, self._encode(new), strict=True))
+            new = set(words).difference(self.known)
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
+                new = set(words)
+            if new:
+                self._learn(new)
             yield b"".join(map(self.known.__getitem__, words))
 
 
