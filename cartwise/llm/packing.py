@@ -14,8 +14,10 @@ powers of two, which need no padding.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -28,8 +30,8 @@ from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 4096
 OPEN_WINDOWS = 1024
-# Words that a Python worker remembers, some 250 bytes each.
-REMEMBERED = 1 << 18
+# Words that a Python worker remembers, some 200 bytes each.
+REMEMBERED = 1 << 19
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -122,60 +124,66 @@ class Packer:
             yield window
 
 
+class KnownWords(dict):
+    """The ids of words, found when first asked for. Starts anew when full."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.encode(word)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """Ids of whole texts. If the tokenizer drops white space, words are looked
-    up, and only new ones are handed to it, many in one text."""
+    up, and of new ones the plain ones are handed to its model alone."""
 
-    BETWEEN = b"\0"
-    LAST_SIGNS = b"!#$%&*,.:;?"
+    LAST_SIGNS = "!#$%&*,.:;?"
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-        a, b, both, spaced, between = map(self._encode, [b"a", b"b", b"a b", b" a\n\tb ", self.BETWEEN])
-        self.by_word = len(between) == 1 and a.tolist() + b.tolist() == both.tolist() == spaced.tolist()
-        self.between = between[0]
-        tail = self.LAST_SIGNS + self.LAST_SIGNS
-        self.by_sign = np.array_equal(self._encode(b"a" + tail), [*a, *self._encode(tail)])
-
-    def _encode(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
-
-    def _parts(self, word: bytes) -> tuple[bytes, ...]:
-        """A word and the signs after it, if the tokenizer keeps them apart."""
-        core = word.rstrip(self.LAST_SIGNS)
-        return (core, word[len(core) :]) if self.by_sign and core != word and core[-1:].isalnum() else (word,)
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words in one text, with a word between them that has one id
-        and that none of them contains."""
-        parts = {word: self._parts(word) for word in words}
-        new = {part for both in parts.values() for part in both}.difference(self.known)
-        apart = [part for part in new if self.BETWEEN in part]
-        self.known.update((part, self._encode(part).tobytes()) for part in apart)
-        together = list(new.difference(apart))
-        ids = self._encode((b" " + self.BETWEEN + b" ").join(together))
-        ends = [*np.flatnonzero(ids == self.between).tolist(), len(ids)]
-        data, start = ids.tobytes(), 0
-        for part, end in zip(together, ends if together else [], strict=True):
-            self.known[part] = data[4 * start : 4 * end]
-            start = end + 1
-        self.known.update((word, b"".join(map(self.known.__getitem__, both))) for word, both in parts.items() if len(both) > 1)
-
-    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        for text in texts:
-            if not self.by_word:
-                yield self._encode(text).tobytes()
-                continue
-            words = text.split()
-            new = set(words).difference(self.known)
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = set(words)
-            if new:
-                self._learn(new)
-            yield b"".join(map(self.known.__getitem__, words))
+        a, b, both, spaced = map(self._encode, [b"a", b"b", b"a b", b" a\n\tb "])
+        self.by_word = a + b == both == spaced
+        tail = 2 * self.LAST_SIGNS.encode()
+        self.by_sign = self._encode(b"a" + tail) == a + self._encode(tail)
+        self.forms = self._letter_forms() if self.by_word else {}
+        self.plain = re.compile(f"[{''.join(map(chr, self.forms))}]+" if self.forms else "(?!)")
+        self.tokenize = self.tokenizer.model.tokenize
+        self.known = KnownWords(self._encode_word)
+
+    def _letter_forms(self) -> dict[int, str]:
+        """Latin letters that never part a word, with what the model is given for
+        each. None of them combines with a letter beside it."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if splitter is None or any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values()):
+            return {}
+        forms = {}
+        for code in filter(lambda code: chr(code).isalpha(), range(0x250)):
+            word = f"a{chr(code)}a"
+            parts = splitter.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)
+            if len(parts) == 1 and len(parts[0][0]) > 2 and parts[0][0][0] == parts[0][0][-1] == "a":
+                forms[code] = parts[0][0][1:-1]
+        return forms
+
+    def _encode(self, text: bytes) -> bytes:
+        return array("I", self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.plain.fullmatch(text):
+            return array("I", [token.id for token in self.tokenize(text.translate(self.forms))]).tobytes()
+        core = text.rstrip(self.LAST_SIGNS)
+        if self.by_sign and core != text and self.plain.fullmatch(core):
+            return self.known[core.encode()] + self.known[text[len(core) :].encode()]
+        return self._encode(word)
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text as little-endian 32-bit integers."""
+        return b"".join(map(self.known.__getitem__, text.split())) if self.by_word else self._encode(text)
 
 
 @lru_cache(2)
@@ -207,9 +215,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         packer, words = Packer(capacity), _loaded(shared.value)
         for batch in batches:
-            texts = (text.as_py() or b"" for text in batch["text"])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(texts), strict=True):
-                own = np.frombuffer(ids + end, "<u4")
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                own = np.frombuffer(words.encode(text.as_py() or b"") + end, "<u4")
                 yield from packer.add(Piece(doc_id, 0, own, len(own)))
         yield from packer.finish()
 

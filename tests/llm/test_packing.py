@@ -44,10 +44,12 @@ def test_words_encode_as_whole_texts():
     definition, rng = read_tokenizer(), random.Random(3)
     library, words = Tokenizer.from_str(definition), WordTokenizer(definition)
     texts = ["".join(rng.choices(" \n\x1c\x85　\x00'sdABé́Σİ漢1<|endoftext|>!", k=rng.randrange(40))) for _ in range(3000)]
+    letters = [c for c in map(chr, range(0x250)) if c.isalpha()]
+    texts += ["".join(rng.choices([*letters, " ", ", ", "\u0301"], k=rng.randrange(60))) for _ in range(3000)]
     texts += [joined(prose(i, 100), i) for i in range(20)]
     assert words.by_word
-    for text, ids in zip(texts, words.encode(t.encode() for t in texts), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+    for text in texts:
+        assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_documents(spark):
