@@ -9,7 +9,7 @@ Brand text is compared exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.joins import join_dimension
@@ -294,37 +294,64 @@ def category_penetration(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def switcher_coupon_usage(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Within each category, the mean coupon basket percent of brand
-    switchers against single-brand loyalists (using that category's lines).
+def usage_by_shopper_type(joined: DataFrame, used: Column, name: str) -> DataFrame:
+    """Within each category, the mean percent (`name`) of baskets with a line
+    for which `used` is true, of brand switchers against single-brand loyalists.
 
     Each household's percent is held as whole billionths, so the mean does
     not depend on the order rows are summed in.
     """
-    coupon = F.col("coupon") == 1
-    per_household = shopper_products(lines, catalog).groupBy("household", "commodity").agg(
+    per_household = joined.groupBy("household", "commodity").agg(
         F.count_distinct("brand").alias("k"),
         F.count_distinct("basket").alias("b"),
-        F.count_distinct(F.when(coupon, F.col("basket"))).alias("cb"),
+        F.count_distinct(F.when(used, F.col("basket"))).alias("ub"),
     )
     typed = per_household.select(
         "commodity",
         F.when(F.col("k") > 1, F.lit(SWITCHER)).otherwise(F.lit(LOYALIST)).alias("shopper_type"),
-        percent_units(F.col("cb"), F.col("b"), _BILLION).alias("r"),
+        percent_units(F.col("ub"), F.col("b"), _BILLION).alias("r"),
     )
     return (
         typed.groupBy("commodity", "shopper_type")
         .agg(F.count(F.lit(1)).alias("num_households"), F.sum("r").alias("s"), F.count("r").alias("c"))
-        .select(
-            "commodity",
-            "shopper_type",
-            "num_households",
-            round_ratio(F.col("s"), F.col("c") * _BILLION, 2).alias("avg_coupon_usage_percent"),
-        )
+        .select("commodity", "shopper_type", "num_households", round_ratio(F.col("s"), F.col("c") * _BILLION, 2).alias(name))
         .orderBy(F.col("commodity").asc_nulls_last(), "shopper_type")
     )
 
 
+def switcher_coupon_usage(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Within each category, the mean coupon basket percent of brand
+    switchers against single-brand loyalists (using that category's lines)."""
+    return usage_by_shopper_type(shopper_products(lines, catalog), F.col("coupon") == 1, "avg_coupon_usage_percent")
+
+
+def household_brand_repertoire(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per household and category: the number of brands, the top brand's share
+    of spend, and on how many shopping days the set of brands differed from that
+    of the shopping day before. Lines without a brand count for none of them.
+
+    Lines are first summed by day and brand, so that what follows has at most one
+    row per brand and day for a household's category, and is shuffled once.
+    """
+    keys = ["household", "commodity"]
+    sold = shopper_products(lines, catalog).groupBy(*keys, "day", "brand").agg(F.sum("dollar_sales").alias("spend")).repartition(*keys)
+    branded = F.when(F.col("brand").isNotNull(), F.struct("brand", "spend"))
+    days = sold.groupBy(*keys, "day").agg(F.sort_array(F.collect_list(branded)).alias("bought"))
+    days = days.withColumn("counts", F.col("day").isNotNull() & (F.size("bought") > 0))
+    before = F.lag("bought.brand").over(Window.partitionBy(*keys, "counts").orderBy("day"))
+    days = days.withColumn("changed", F.col("counts") & F.coalesce(F.col("bought.brand") != before, F.lit(False)))
+    per_brand = (
+        days.select(*keys, "changed", F.posexplode_outer("bought").alias("position", "item"))
+        .groupBy(*keys, F.col("item.brand").alias("brand"))
+        .agg(F.sum("item.spend").alias("spend"), F.count_if(F.col("changed") & (F.col("position") == 0)).alias("changes"))
+    )
+    return per_brand.groupBy(*keys).agg(
+        F.count("brand").alias("num_brands"),
+        percent(cents(F.max("spend")), cents(F.sum("spend")), 2).alias("top_brand_share"),
+        F.sum("changes").alias("brand_changes"),
+    )
+
+
 def household_category_spend(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per household and category: spend, units, baskets and the category's
     share of the household's spend over all its joined lines."""

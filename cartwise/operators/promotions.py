@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.joins import join_dimension
 from cartwise.functions.ratios import percent, round_ratio
-from cartwise.operators.brands import shopper_products
+from cartwise.operators.brands import shopper_products, usage_by_shopper_type
 from cartwise.operators.cleaning import distinct_promos, drop_nonpositive_sales, with_products
 
 PROMO_KEY = ["upc", "store", "week"]
@@ -48,6 +48,14 @@ def promo_sales_lift(lines: DataFrame, catalog: DataFrame, promos: DataFrame) ->
     )
 
 
+def switcher_promo_usage(lines: DataFrame, catalog: DataFrame, promos: DataFrame) -> DataFrame:
+    """Within each category, the mean percent of baskets with a promoted
+    product of brand switchers against single-brand loyalists."""
+    keys = keyed_promos(promos).select(*PROMO_KEY).distinct().withColumn("_promoted", F.lit(True))
+    joined = join_dimension(shopper_products(lines, catalog), keys, PROMO_KEY, "left")
+    return usage_by_shopper_type(joined, F.col("_promoted").isNotNull(), "avg_promo_usage_percent")
+
+
 def _placement_effect(lines: DataFrame, catalog: DataFrame, promos: DataFrame, placement: str, out: str) -> DataFrame:
     """Per category and value of the promotion column `placement`: lines,
     units and units per line. A line counts under every distinct value its

@@ -11,6 +11,7 @@ started again and readers never see a half-written table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from cartwise.operators.cleaning import split_catalog, split_nonpositive_sales,
 from cartwise.sources.readers import Tables, read_summary_csv
 from cartwise.sources.sinks import export_csv, materialize_table, publish_csv, publish_table, read_published, run_folder
 
+# The household id under which stores ring up shoppers without a card of their own.
+SHARED_CARD = 100000042
+
 
 def _root(spark: SparkSession, out_root: str | None, job: str) -> str:
     return (out_root or run_folder(spark, job)).rstrip("/")
@@ -136,6 +140,21 @@ def household_segmentation(spark: SparkSession, folder: str, out_root: str | Non
     return segment_and_export(summary, root)
 
 
+def household_segmentation_without_outliers(
+    spark: SparkSession, folder: str, out_root: str | None = None, outliers: Sequence[int] = (SHARED_CARD,)
+) -> DataFrame:
+    """Segments that no outlier, such as a store's shared card, can take up
+    alone: `outliers` have no part in the fit (in_fit is false) and get
+    the nearest segment afterwards. The model is stored as `segment_model.json`."""
+    root = _root(spark, out_root, "household_segmentation_without_outliers")
+    summary = households.household_summary(Tables(spark, folder).lines)
+    summary = materialize_table(summary, f"{root}/household_summary", mode="overwrite")
+    in_fit = ~F.col("household").isin(*outliers)
+    _, model = clustering.segment_households(summary.where(in_fit))
+    model.save(spark, f"{root}/segment_model.json")
+    return model.segment(summary).withColumn("in_fit", in_fit)
+
+
 def score_new_households(spark: SparkSession, folder: str, out_root: str | None = None, split_day: int = 364) -> DataFrame:
     """Fit segments on the households of days up to `split_day`, store the
     model, then score the households of the later days with the stored

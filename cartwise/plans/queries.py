@@ -253,6 +253,18 @@ def switcher_coupon_usage(spark: SparkSession, folder: str) -> DataFrame:
     return brands.switcher_coupon_usage(t.lines, t.catalog)
 
 
+def switcher_promo_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Promotion use of switchers against loyalists per category."""
+    t = _t(spark, folder)
+    return promotions.switcher_promo_usage(t.lines, t.catalog, t.promos)
+
+
+def household_brand_repertoire(spark: SparkSession, folder: str) -> DataFrame:
+    """Brands, top brand's share and brand changes per household and category."""
+    t = _t(spark, folder)
+    return brands.household_brand_repertoire(t.lines, t.catalog)
+
+
 def household_category_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Spend, units, baskets and spend share per household and category."""
     t = _t(spark, folder)

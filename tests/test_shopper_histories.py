@@ -21,7 +21,7 @@ FOLDERS = ["sf0.001", "odd"]
 def percent(part, whole):
     if not whole:
         return None
-    exact = Fraction(100 * part, whole)
+    exact = Fraction(100 * part) / whole
     return float((Decimal(exact.numerator) / exact.denominator).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
@@ -112,6 +112,46 @@ def test_brand_pairs(spark, shop):
     assert diff(queries.brand_pairs(spark, folder).collect(), [(*k, n) for k, n in pairs.items()]) == ""
 
 
+def by_category(bought):
+    found = defaultdict(list)
+    for household, history in bought.items():
+        for line, category, brand, promoted in history:
+            found[household, category].append((line, brand, promoted))
+    return found
+
+
+def test_brand_repertoire(spark, shop):
+    folder, _, bought = shop
+    expected = []
+    for key, purchases in by_category(bought).items():
+        spend, days = defaultdict(int), defaultdict(set)
+        for line, brand, _ in purchases:
+            if brand is not None:
+                spend[brand] += int(100 * (line.dollar_sales or 0))
+                if line.day is not None:
+                    days[line.day].add(brand)
+        sets = [days[day] for day in sorted(days)]
+        changes = sum(a != b for a, b in zip(sets, sets[1:], strict=False))
+        expected.append((*key, len(spend), percent(max(spend.values(), default=0), sum(spend.values())), changes))
+    assert any(row[-1] > 1 for row in expected)
+    assert diff(queries.household_brand_repertoire(spark, folder).collect(), expected) == ""
+
+
+def test_promotion_use_of_switchers(spark, shop):
+    folder, _, bought = shop
+    rates = defaultdict(list)
+    for (_, category), purchases in by_category(bought).items():
+        kind = "Switcher" if len({brand for _, brand, _ in purchases} - {None}) > 1 else "Loyalist"
+        baskets = {line.basket for line, _, _ in purchases} - {None}
+        on_offer = {line.basket for line, _, promoted in purchases if promoted} - {None}
+        rates[category, kind].append(Fraction(len(on_offer), len(baskets)) if baskets else None)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in queries.switcher_promo_usage(spark, folder).collect()}
+    assert {key: n for key, (n, _) in got.items()} == {key: len(own) for key, own in rates.items()}
+    for key, own in rates.items():
+        known = [rate for rate in own if rate is not None]
+        assert got[key][1] == (percent(sum(known), len(known)) if known else None)
+
+
 def test_frequency_segments(spark, shop):
     folder, lines, _ = shop
     days, baskets = defaultdict(set), defaultdict(lambda: defaultdict(bool))
