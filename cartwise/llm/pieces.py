@@ -24,13 +24,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as proto
 
 SPACE = "▁"
 # Words and pairs of pieces that a Python worker remembers, some 300 bytes each.
 REMEMBERED = 1 << 18
+ROWS_AT_ONCE = 256
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 
@@ -182,35 +182,56 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, model: bytes) -> DataFrame:
-    """`docs` with the column ids (array<int>): the pieces of the whole text and
-    an end id. A null or empty text has the end id only; a column named ids is
-    replaced, all others stay."""
-    rows = docs.drop("ids")
+def _add_ids(batches: Iterator[pa.RecordBatch], pieces: PieceModel) -> Iterator[pa.RecordBatch]:
+    end = np.int32(pieces.end_id).tobytes()
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(at, ROWS_AT_ONCE)
+            found = [pieces.encode(text.as_py()) + end for text in part["text"]]
+            offsets = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
+
+
+def _add_decoded(batches: Iterator[pa.RecordBatch], pieces: PieceModel) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(at, ROWS_AT_ONCE)
+            texts = [None if own.values is None else pieces.decode(own.values.to_numpy()) for own in part["ids"]]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
+
+
+IDS = T.StructField("ids", T.ArrayType(T.IntegerType())), _add_ids
+DECODED = T.StructField("decoded", T.StringType()), _add_decoded
+
+
+def _with_columns(docs: DataFrame, model: bytes, *columns: tuple) -> DataFrame:
+    """`docs` with columns that the same Python worker adds one after the other."""
+    fields, steps = zip(*columns, strict=True)
+    rows = docs.drop(*(field.name for field in fields))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _loaded(shared.value)
-        end = np.int32(pieces.end_id).tobytes()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                found = [pieces.encode(text.as_py()) + end for text in part["text"]]
-                offsets = np.cumsum([0, *map(len, found)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
+        for step in steps:
+            batches = step(batches, _loaded(shared.value))
+        return batches
+
+    return rows.mapInArrow(run, T.StructType([*rows.schema, *fields]))
+
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+def encode(docs: DataFrame, model: bytes) -> DataFrame:
+    """`docs` with the column ids (array<int>): the pieces of the whole text and
+    an end id. A null or empty text has the end id only; a column named ids is
+    replaced, all others stay."""
+    return _with_columns(docs, model, IDS)
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """`encoded` with the column decoded: the text that the column ids spells.
-    Null ids have a null text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    Null ids have a null text; a column named decoded is replaced."""
+    return _with_columns(encoded, model, DECODED)
 
-    @F.pandas_udf("string")
-    def text(ids):
-        pieces = _loaded(shared.value)
-        return ids.map(lambda own: None if own is None else pieces.decode(np.asarray(own, np.int64)))
 
-    return encoded.withColumn("decoded", text("ids"))
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """`docs` with the columns of `encode` and `decode`, in one pass."""
+    return _with_columns(docs, model, IDS, DECODED)

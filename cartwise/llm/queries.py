@@ -65,14 +65,12 @@ def piece_round_trip(spark: SparkSession, folder: str, model: str | None = None)
     of the text they decode to. `model` is the model's file; by default
     piece_bpe_32k.model in the folder that TOKENIZER_DIR names."""
     vocabulary = pieces.read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = pieces.encode(documents(spark, folder).select("doc_id", "text"), vocabulary).drop("text")
-    digests = pieces.decode(encoded, vocabulary).select(
+    return pieces.round_trip(documents(spark, folder).select("doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return digests
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

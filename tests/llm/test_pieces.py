@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from cartwise.llm.pieces import PieceModel, decode, encode, read_model
+from cartwise.llm.pieces import PieceModel, decode, encode, read_model, round_trip
 from tests.llm.samples import documents, joined, odd_texts, prose
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -45,6 +45,8 @@ def test_documents(spark, library):
     rows = decode(encode(docs, read_model(PATH)), read_model(PATH)).collect()
     assert {r.doc_id: r.ids for r in rows} == {i: library.encode(t or "", add_eos=True) for i, t in texts.items()}
     assert {r.doc_id: r.decoded for r in rows} == {i: library.decode(library.encode(t or "")) for i, t in texts.items()}
+    assert sorted(round_trip(docs, read_model(PATH)).collect(), key=lambda r: r.doc_id) == sorted(rows, key=lambda r: r.doc_id)
+    assert decode(docs.selectExpr("CAST(NULL AS array<int>) AS ids"), read_model(PATH)).where("decoded IS NOT NULL").isEmpty()
     assert encode(docs.where("false"), read_model(PATH)).count() == 0
 
 
