@@ -2,10 +2,12 @@
 
 Lines are compared by the set of their character shingles. A MinHash signature,
 cut into many short bands, brings lines together that probably share four fifths
-of their shingles. In each band, lines are paired with the first and the last of
-those that agree, never all with all; each pair is then checked on the exact sets,
-and a distributed union-find joins what was confirmed. Of each component, the
-earliest line of all stays.
+of their shingles. In each band, lines are first paired with the first and the last
+of those that agree; each pair is checked on the exact sets, and a distributed
+union-find joins what was confirmed. That settles most lines. Lines that agree in a
+band and are still apart are then compared all with all: short bitmaps rule out most
+pairs for certain, the others are checked on the exact sets too. Of each component,
+the earliest line of all stays.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ BAND_ROWS = 4
 SIMILARITY = 0.8
 WHITE_SPACE = " \t\r\x0b\x0c"
 CHARACTERS_AT_ONCE = 1 << 19
+# Longs in the bitmap of a line's shingles.
+MARKS = 8
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -38,9 +42,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.withColumn("id", F.xxhash64("form"))
 
 
-def signatures(forms: Sequence[str]) -> np.ndarray:
-    """One row of BANDS band hashes for each text. A text that is shorter than
-    a shingle is one shingle."""
+def _shingle_hashes(forms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, text after text, and how many each text has. A
+    text that is shorter than a shingle is one shingle."""
     texts = [form.ljust(SHINGLE, "\0") for form in forms]
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     sizes = np.array([len(text) for text in texts]) - SHINGLE + 1
@@ -52,10 +56,16 @@ def signatures(forms: Sequence[str]) -> np.ndarray:
     inside = np.ones(len(codes), bool)
     for k in range(1, SHINGLE):
         inside[ends - k] = False
-    mixed = ((hashes[inside[: len(hashes)]] * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)).astype(np.uint32)
+    return hashes[inside[: len(hashes)]] * np.uint64(0xD6E8FEB86659FD93), sizes
+
+
+def signatures(forms: Sequence[str]) -> np.ndarray:
+    """One row of BANDS band hashes for each text."""
+    hashes, sizes = _shingle_hashes(forms)
+    mixed = (hashes >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum(sizes) - sizes
     rng = np.random.Generator(np.random.PCG64(11))
-    bands = np.zeros((BANDS, len(texts)), np.uint64)
+    bands = np.zeros((BANDS, len(forms)), np.uint64)
     for k in range(BANDS * BAND_ROWS):
         factor, mask = rng.integers(0, 1 << 32, 2, np.uint32)
         least = np.minimum.reduceat((mixed ^ mask) * (factor | np.uint32(1)), starts)
@@ -91,15 +101,65 @@ def _signed(lines: DataFrame) -> DataFrame:
     return lines.select("id", "doc_id", "line", "form").mapInArrow(run, "id long, doc_id long, line long, bands array<long>")
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line ids that agree in a band, a being its first or last."""
+def _met(signed: DataFrame) -> DataFrame:
+    """Columns hash, id, low and high: the lines that agree in a band with others,
+    and the smallest and largest id of those."""
     members = signed.select("id", F.posexplode("bands").alias("band", "hash")).select("id", F.xxhash64("band", "hash").alias("hash"))
     ends = members.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    met = members.join(ends, "hash")
+    return members.join(ends, "hash")
+
+
+def _with_ends(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) of line ids that agree in a band, one being its first or last."""
     pairs = met.select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b")).where("a <> b")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def bitmaps(forms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of different shingles of each text, and a row of MARKS longs: each
+    shingle flips one bit. Two texts have at least as many shingles apart as bits."""
+    hashes, sizes = _shingle_hashes(forms)
+    text = np.repeat(np.arange(len(forms)), sizes)
+    order = np.lexsort((hashes, text))
+    hashes, text = hashes[order], text[order]
+    new = np.append(True, (np.diff(text) != 0) | (hashes[1:] != hashes[:-1]))
+    hashes, text = hashes[new], text[new]
+    bits = MARKS * 64
+    flips = np.bincount(text * bits + (hashes >> np.uint64(32)).astype(np.int64) % bits, minlength=len(forms) * bits)
+    return np.bincount(text, minlength=len(forms)), np.packbits((flips & 1).astype(bool)).view(np.int64).reshape(-1, MARKS)
+
+
+def _marked(forms: DataFrame) -> DataFrame:
+    """Columns id, size and m0, m1 and so on, as in `bitmaps`."""
+    names = [f"m{k}" for k in range(MARKS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["form"].to_pylist()
+            portion = np.cumsum([len(text) for text in texts]) // CHARACTERS_AT_ONCE
+            cuts = [*np.flatnonzero(np.diff(portion, prepend=-1)), len(texts)]
+            for begin, end in zip(cuts, cuts[1:], strict=False):
+                sizes, marks = bitmaps(texts[begin:end])
+                yield pa.RecordBatch.from_arrays([batch["id"][begin:end], pa.array(sizes), *map(pa.array, marks.T.copy())], ["id", "size", *names])
+
+    return forms.select("id", "form").mapInArrow(run, ", ".join(f"{name} long" for name in ["id", "size", *names]))
+
+
+def _apart(met: DataFrame, found: DataFrame, forms: DataFrame) -> DataFrame:
+    """All pairs (a, b) of line ids that agree in a band, aren't linked in `found` and
+    may be similar by their bitmaps."""
+    rooted = met.select("hash", "id").distinct().join(found.withColumnRenamed("node", "id"), "id", "left")
+    rooted = rooted.select("hash", "id", F.coalesce("root", "id").alias("root"))
+    mixed = rooted.groupBy("hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    marked = rooted.join(mixed, "hash", "left_semi").join(_marked(forms), "id")
+    flipped = " + ".join(f"bit_count(x.m{k} ^ y.m{k})" for k in range(MARKS))
+    # Sets of x and y shingles of which this share is common differ in at most so many.
+    most = (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
+    may_be = f"x.id < y.id AND x.root <> y.root AND abs(x.size - y.size) <= {most}D * (x.size + y.size) AND {flipped} <= {most}D * (x.size + y.size)"
+    pairs = marked.alias("x").join(marked.alias("y"), F.expr(f"x.hash = y.hash AND {may_be}"))
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def shingles(form: str) -> set[str]:
     return {form[i : i + SHINGLE] for i in range(max(1, len(form) - SHINGLE + 1))}
 
@@ -116,18 +176,23 @@ def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([alike(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
 
 
+def _confirmed(pairs: DataFrame, forms: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line ids that are similar."""
+    texts = pairs.join(forms.toDF("a", "left"), "a").join(forms.toDF("b", "right"), "b")
+    return texts.where(_alike("left", "right")).select("a", "b")
+
+
 def similar_lines(docs: DataFrame) -> DataFrame:
     """Every distinct line: id, the place where it stands first (doc_id, line) and
     root, the smallest id of the lines it is linked with."""
     spark = docs.sparkSession
     lines = _lines(docs)
     signed = materialize_table(_signed(lines), run_folder(spark, "line_signatures"))
-    pairs = materialize_table(_candidates(signed), run_folder(spark, "line_pairs"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    forms = lines.select("id", "form").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    met = materialize_table(_met(signed), run_folder(spark, "line_bands"))
+    forms = lines.select("id", "form").join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     forms = materialize_table(forms, run_folder(spark, "line_forms"))
-    texts = pairs.join(forms.toDF("a", "left"), "a").join(forms.toDF("b", "right"), "b")
-    found = connected_components(texts.where(_alike("left", "right")).select("a", "b"))
+    found = connected_components(_confirmed(_with_ends(met), forms))
+    found = connected_components(found.union(_confirmed(_apart(met, found, forms), forms)))
     first = signed.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     rooted = first.join(found.withColumnRenamed("node", "id"), "id", "left")
     return rooted.select("id", "first.doc_id", "first.line", F.coalesce("root", "id").alias("root"))

@@ -2,7 +2,7 @@
 
 import random
 
-from cartwise.llm.lines import SIMILARITY, drop_similar_lines, shingles, signatures, similar_lines
+from cartwise.llm.lines import SIMILARITY, bitmaps, drop_similar_lines, shingles, signatures, similar_lines
 from tests.llm.samples import documents, odd_texts
 
 
@@ -77,6 +77,32 @@ def test_bands_find_lines_at_the_threshold():
     assert met >= 398
 
 
+def test_strangers_at_both_ends_of_a_band(spark):
+    """Lines of one template that share bands with each other but are mostly unlike."""
+    rng, texts = random.Random(4), {}
+    template = [rng.choice("abcdefghij") for _ in range(300)]
+    for i in range(0, 400, 2):
+        line = list(template)
+        for at in rng.sample(range(300), 5):
+            line[at] = rng.choice("uvwxyz")
+        texts[i] = "".join(line)
+        line[80] = line[150] = line[220] = "-"
+        texts[i + 1] = "".join(line)
+    expected = plain(texts)
+    assert 150 < sum(not text for text in expected.values()) < 399
+    assert {r.doc_id: r.kept_text for r in drop_similar_lines(documents(spark, texts)).collect()} == expected
+
+
+def test_bitmaps_never_rule_out_too_much():
+    rng = random.Random(5)
+    forms = ["".join(rng.choice("ab") for _ in range(rng.randrange(1, 400))) for _ in range(60)] + ["漢", "x" * 900]
+    sizes, marks = bitmaps(forms)
+    assert sizes.tolist() == [len(shingles(form)) for form in forms]
+    for a, left in zip(forms, marks.tolist(), strict=True):
+        for b, right in zip(forms, marks.tolist(), strict=True):
+            assert sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(left, right, strict=True)) <= len(shingles(a) ^ shingles(b))
+
+
 def test_odd_tables(spark):
     docs = documents(spark, {1: "one line\none line", 2: "One line\n\nother"}).selectExpr("*", "1 AS n_lines", "'x' AS line")
     assert {(r.doc_id, r.kept_text, r.line) for r in drop_similar_lines(docs.union(docs)).collect()} == {(1, "one line", "x"), (2, "\nother", "x")}
