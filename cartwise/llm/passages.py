@@ -164,11 +164,10 @@ def _edge_records(words: np.ndarray, window: int, anchor: int, groups: int) -> I
             packed(doc[begin], cuts),
             packed(number[begin].astype(np.uint32), cuts),
             packed(length.astype(np.uint32), cuts),
-            packed(edges.astype(np.uint32), inner),
-            packed((edges >> np.uint64(32)).astype(np.uint8), inner),
+            packed(edges, inner),
             pa.array([found.tobytes(), *[None] * (len(cuts) - 2)], pa.binary()),
         ],
-        ["bucket", "anchor", "doc", "number", "length", "low", "high", "found"],
+        ["bucket", "anchor", "doc", "number", "length", "edge", "found"],
     )
 
 
@@ -186,7 +185,7 @@ def _meet(table: pa.Table) -> pa.Table:
     moved = np.repeat(ends[order] - length, length) + step
     doc, number = np.repeat(doc[order], length), np.repeat(number[order], length) + step
     anchor = np.repeat(column("anchor", np.uint64)[order], length)
-    edge = column("low", np.uint32)[moved] | (column("high", np.uint8)[moved].astype(np.uint64) << np.uint64(32))
+    edge = column("edge", np.uint64)[moved]
     source, repeated = _earlier((anchor ^ edge * np.uint64(BASE)) * np.uint64(BASE | 2), doc, number)
     # The words at the source must agree in both hashes, not only in their mix.
     repeated &= (anchor == anchor[source]) & (edge == edge[source])
@@ -219,7 +218,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = AN
         if held:
             yield from _edge_records(np.concatenate(held, axis=1), window, anchor, groups)
 
-    schema = "bucket long, anchor binary, doc binary, number binary, length binary, low binary, high binary, found binary"
+    schema = "bucket long, anchor binary, doc binary, number binary, length binary, edge binary, found binary"
     paths = rows.mapInArrow(emit, schema).groupBy("bucket").applyInArrow(_meet, PATH)
     return _compact(paths, window)
 

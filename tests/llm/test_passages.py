@@ -3,6 +3,9 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from cartwise.llm import passages
 from cartwise.llm.passages import drop_repeated_spans, repeated_spans
 from tests.llm.samples import documents, joined, odd_texts, prose
@@ -60,6 +63,22 @@ def test_edges_across_blocks(monkeypatch):
     assert len(set(found[0][:900].tolist())) == len(set(words))
 
 
+def test_windows_meet_by_all_bits_of_their_hash(monkeypatch):
+    """Windows of two tasks with the same anchor, whose hashes differ from bit 40 on."""
+
+    def hashes(values, starts, ends):
+        return values[starts] << np.uint64(40) if ends[0] - starts[0] == 20 else np.zeros(len(starts), np.uint64)
+
+    monkeypatch.setattr(passages, "_slice_hashes", hashes)
+
+    def met(*words):
+        tasks = [np.stack([np.full(20, word), np.full(20, doc), np.arange(20)]) for doc, word in enumerate(words)]
+        return passages._meet(pa.Table.from_batches([batch for task in tasks for batch in passages._edge_records(task, 20, 8, 1)]))
+
+    assert met(1, 2).num_rows == 0
+    assert met(2, 2).to_pylist() == [{"doc_id": 1, "start": 0, "edges": 1, "source_id": 0, "source_start": 0}]
+
+
 def test_spans_name_their_source(spark):
     texts = sample()
     for r in repeated_spans(documents(spark, texts)).collect():
