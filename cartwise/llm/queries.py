@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import exact, language, lines, multiset, packing, passages, pieces, quality, simhash
+from cartwise.llm import best_fit, exact, language, lines, manifest, multiset, packing, passages, pieces, quality, resampling, simhash
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +105,31 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     digest of the text without them."""
     cut = lines.drop_similar_lines(documents(spark, folder).select("doc_id", "text"))
     return cut.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's texts:
+    the weight, score and rank of every document."""
+    target = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    found = resampling.resample(documents(spark, folder), target, percent=10, min_words=20, longest=1, buckets=10_000, seed=2024)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def best_fit_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents in sequences of at most 2,048 tokens, whole where they fit.
+    `tokenizer` is the tokenizer's file; by default byte_bpe_50k.json in TOKENIZER_DIR."""
+    definition = read_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = best_fit.pack_whole(documents(spark, folder), definition, end_id=0, capacity=2048)
+    return found.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def merkle_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for every document against the digest of the whole table, tried on
+    texts of which a third are claimed to be in lower case throughout."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lower_case = F.when(F.col("text").isNotNull(), exact.normalised())
+    claimed = F.when(_remainder(3) == 0, manifest.row_digest(*columns[:-1], lower_case))
+    proved = manifest.prove(documents(spark, folder), columns, part="lang", order="doc_id", extra={"claimed": claimed})
+    folded = manifest.fold(F.coalesce("claimed", "leaf"), F.col("proof"))
+    found = proved.withColumns({"proof_sha256": F.sha2(manifest.beside(F.col("proof")), 256), "folded_root": folded})
+    return found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
