@@ -25,17 +25,20 @@ def int_div(a, b) -> Column:
     return F.call_function("div", _wide(a), F.nullif(_wide(b), _lit(0)))
 
 
-def round_ratio(n, d, places: int) -> Column:
-    """n / d rounded half away from zero to `places` decimals, as a double.
+def rounded_parts(n, d, places: int) -> Column:
+    """n / d as a whole number of 10^-places, rounded half away from zero.
 
     `d` must be positive; a NULL or zero `d` gives NULL. Computed as
     sign(n) * ((2 * |n| * 10^places + d) div (2 * d)), which is exact.
     """
-    scale = 10**places
     num, den = _wide(n), _wide(d)
-    quotient = int_div(F.abs(num) * _lit(2 * scale) + den, den * _lit(2))
-    signed = F.when(num < 0, -quotient).otherwise(quotient)
-    return signed.cast("double") / F.lit(float(scale))
+    quotient = int_div(F.abs(num) * _lit(2 * 10**places) + den, den * _lit(2))
+    return F.when(num < 0, -quotient).otherwise(quotient)
+
+
+def round_ratio(n, d, places: int) -> Column:
+    """n / d rounded half away from zero to `places` decimals, as a double."""
+    return rounded_parts(n, d, places).cast("double") / F.lit(float(10**places))
 
 
 def percent(n, d, places: int = 2) -> Column:

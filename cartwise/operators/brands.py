@@ -54,13 +54,16 @@ def _nulls_last(c: str):
     return [F.col(c).isNull(), F.col(c)]
 
 
-def _first_coupon_lines(joined: DataFrame) -> DataFrame:
-    """(household, brand, commodity, day) of each first purchase that used a coupon.
+def _first_lines(joined: DataFrame) -> DataFrame:
+    """Per household and brand, its first line's coupon, day and commodity, and
+    last_plain_day, the last day on which it bought the brand in that commodity
+    without a coupon.
 
     The first line is the smallest by day, time of day, basket and upc (NULLs
     last), then coupon lines first. It is found with a min over a struct,
     which is combined map-side, so a household with very many lines of one
-    brand is never sorted in a single task.
+    brand is never sorted in a single task. Both are found for each commodity
+    and then taken from the commodity of the first line, in one pass.
     """
     order_key = F.struct(
         *_nulls_last("day"),
@@ -71,34 +74,24 @@ def _first_coupon_lines(joined: DataFrame) -> DataFrame:
         -F.col("coupon"),
         F.col("commodity"),
     ).alias("key")
-    return (
-        joined.groupBy("household", "brand")
-        .agg(F.min(F.struct(order_key, F.col("coupon"), F.col("day"), F.col("commodity"))).alias("f"))
-        .select("household", "brand", F.col("f.coupon").alias("coupon"), F.col("f.day").alias("day"), F.col("f.commodity").alias("commodity"))
-        .where(F.col("coupon") == 1)
-        .drop("coupon")
+    by_commodity = joined.groupBy("household", "brand", "commodity").agg(
+        F.min(F.struct(order_key, "coupon", "day")).alias("first"),
+        F.max(F.when(F.col("coupon") == 0, F.col("day"))).alias("last_plain_day"),
     )
-
-
-def _plain_lines(joined: DataFrame) -> DataFrame:
-    return joined.where((F.col("coupon") == 0) & F.col("brand").isNotNull())
+    first = by_commodity.groupBy("household", "brand").agg(F.min(F.struct("first", "commodity", "last_plain_day")).alias("f"))
+    return first.select("household", "brand", "f.commodity", "f.first.coupon", "f.first.day", "f.last_plain_day")
 
 
 def coupon_trials(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per (household, brand) whose first purchase used a coupon: the trial's
     commodity, day and whether it was retained, that is whether a plain
     (coupon = 0) line of the same brand and commodity falls on a later day.
+    A trial without a brand or commodity is not retained.
     """
-    joined = shopper_products(lines, catalog)
-    first = _first_coupon_lines(joined)
-    last_plain = _plain_lines(joined).groupBy("household", "brand", "commodity").agg(F.max("day").alias("last_plain_day"))
-    return first.join(last_plain, ["household", "brand", "commodity"], "left").select(
-        "household",
-        "brand",
-        "commodity",
-        "day",
-        F.coalesce(F.col("last_plain_day") > F.col("day"), F.lit(False)).alias("retained"),
-    )
+    is_named = F.col("brand").isNotNull() & F.col("commodity").isNotNull()
+    retained = F.coalesce(is_named & (F.col("last_plain_day") > F.col("day")), F.lit(False))
+    first = _first_lines(shopper_products(lines, catalog)).where("coupon = 1")
+    return first.select("household", "brand", "commodity", "day", retained.alias("retained"))
 
 
 def trial_repurchase_gaps(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -111,8 +104,8 @@ def trial_repurchase_gaps(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     joined = shopper_products(lines, catalog)
     keys = ["household", "brand", "commodity"]
-    first = _first_coupon_lines(joined)
-    plain_days = _plain_lines(joined).where(F.col("day").isNotNull()).select(*keys, F.col("day").alias("_plain_day")).distinct()
+    first = _first_lines(joined).where("coupon = 1").select(*keys, "day")
+    plain_days = joined.where("coupon = 0 AND brand IS NOT NULL AND day IS NOT NULL").select(*keys, F.col("day").alias("_plain_day")).distinct()
     t, p = first.alias("t"), plain_days.alias("p")
     on = [F.col(f"t.{k}") == F.col(f"p.{k}") for k in keys] + [F.col("p._plain_day") > F.col("t.day")]
     return (
@@ -298,17 +291,20 @@ def usage_by_shopper_type(joined: DataFrame, used: Column, name: str) -> DataFra
     """Within each category, the mean percent (`name`) of baskets with a line
     for which `used` is true, of brand switchers against single-brand loyalists.
 
-    Each household's percent is held as whole billionths, so the mean does
-    not depend on the order rows are summed in.
+    Lines are summed up to baskets first, each with its alphabetically first and
+    last brand; a household has several brands if these differ. Each household's
+    percent is held as whole billionths, so the mean does not depend on the order
+    rows are summed in.
     """
-    per_household = joined.groupBy("household", "commodity").agg(
-        F.count_distinct("brand").alias("k"),
-        F.count_distinct("basket").alias("b"),
-        F.count_distinct(F.when(used, F.col("basket"))).alias("ub"),
+    ends = [F.min("first").alias("first"), F.max("last").alias("last")]
+    brands = joined.withColumns({"first": F.col("brand"), "last": F.col("brand"), "used": used})
+    baskets = brands.groupBy("household", "commodity", "basket").agg(*ends, F.max("used").alias("used"))
+    per_household = baskets.groupBy("household", "commodity").agg(
+        *ends, F.count("basket").alias("b"), F.count_if(F.col("used") & F.col("basket").isNotNull()).alias("ub")
     )
     typed = per_household.select(
         "commodity",
-        F.when(F.col("k") > 1, F.lit(SWITCHER)).otherwise(F.lit(LOYALIST)).alias("shopper_type"),
+        F.when(F.col("first") < F.col("last"), F.lit(SWITCHER)).otherwise(F.lit(LOYALIST)).alias("shopper_type"),
         percent_units(F.col("ub"), F.col("b"), _BILLION).alias("r"),
     )
     return (

@@ -160,6 +160,38 @@ def household_coupon_usage(lines: DataFrame, truncate: bool = True) -> DataFrame
     )
 
 
+def household_profile(lines: DataFrame) -> DataFrame:
+    """What the reports on households need, from one pass over the cleaned lines.
+
+    Per household: first_day, last_day and n_days (distinct days), baskets and
+    coupon_baskets, and of its valid lines, those with positive sales and units,
+    has_valid, spend, units, valid_baskets and valid_coupon_baskets. A line without a
+    basket is in none.
+    """
+    valid = (F.col("dollar_sales") > 0) & (F.col("units") > 0)
+    # A row for each basket with its figures, and one for each day.
+    by_basket_and_day = shopper_lines(lines).groupingSets([["household", "basket"], ["household", "day"]], "household", "basket", "day")
+    found = by_basket_and_day.agg(
+        (F.grouping("basket") == 1).alias("is_day"),
+        F.sum(F.when(valid, F.col("dollar_sales"))).alias("spend"),
+        F.sum(F.when(valid, F.col("units"))).alias("units"),
+        F.max(_is_coupon()).alias("coupon"),
+        F.max(valid).alias("valid"),
+        F.max(valid & _is_coupon()).alias("valid_coupon"),
+    )
+    is_basket = F.col("basket").isNotNull()
+    return found.groupBy("household").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("day").alias("n_days"),
+        F.coalesce(F.max("valid"), F.lit(False)).alias("has_valid"),
+        F.sum(F.when(~F.col("is_day"), F.col("spend"))).alias("spend"),
+        F.sum(F.when(~F.col("is_day"), F.col("units"))).alias("units"),
+        F.count("basket").alias("baskets"),
+        *[F.count_if(is_basket & F.col(name)).alias(f"{name}_baskets") for name in ("coupon", "valid", "valid_coupon")],
+    )
+
+
 def household_summary(lines: DataFrame, fanout_compat: bool = False) -> DataFrame:
     """The five clustering features per household.
 
@@ -169,61 +201,25 @@ def household_summary(lines: DataFrame, fanout_compat: bool = False) -> DataFram
     multiplied by the household's distinct shopping days, as the original
     analysis's join did.
     """
-    kept = shopper_lines(lines)
-    valid = (F.col("dollar_sales") > 0) & (F.col("units") > 0)
-    baskets = kept.groupBy("household", "basket").agg(
-        F.sum(F.when(valid, F.col("dollar_sales"))).alias("spend"),
-        F.sum(F.when(valid, F.col("units"))).alias("units"),
-        F.max(valid.cast("int")).alias("has_valid"),
-        F.max((valid & _is_coupon()).cast("int")).alias("coupon_valid"),
-    )
-    real_basket = F.col("basket").isNotNull()
-    households = (
-        baskets.groupBy("household")
-        .agg(
-            F.sum("spend").alias("total_spend"),
-            F.sum("units").cast("bigint").alias("total_units"),
-            F.count_if(real_basket & (F.col("has_valid") == 1)).alias("total_transactions"),
-            F.count_if(real_basket & (F.col("coupon_valid") == 1)).alias("coupon_baskets"),
-            F.max("has_valid").alias("any_valid"),
-        )
-        .where(F.col("any_valid") == 1)
-    )
-    out = households.join(shopping_days(kept), "household", "left")
-    spend, units = F.col("total_spend").cast("decimal(28,2)"), F.col("total_units")
+    spend, units = F.col("spend").cast("decimal(28,2)"), F.col("units").cast("bigint")
     if fanout_compat:
-        days = F.coalesce(F.col("n_days"), F.lit(0))
-        spend = (spend * days).cast("decimal(38,2)")
-        units = (units * days).cast("bigint")
-    return out.select(
+        spend = (spend * F.col("n_days")).cast("decimal(38,2)")
+        units = units * F.col("n_days")
+    return household_profile(lines).where("has_valid").select(
         "household",
         spend.alias("total_spend"),
-        "total_transactions",
+        F.col("valid_baskets").alias("total_transactions"),
         units.alias("total_units"),
         mean_gap_rounded().alias("avg_days_between_purchases"),
-        percent(F.col("coupon_baskets"), F.col("total_transactions"), 2).alias("couponed_usage_rate"),
+        percent(F.col("valid_coupon_baskets"), F.col("valid_baskets"), 2).alias("couponed_usage_rate"),
     )
 
 
 def household_rhythm(lines: DataFrame) -> DataFrame:
     """Per household of the cleaned lines: rounded mean gap and coupon basket
     percent held as whole hundredths (`rate_cents`, NULL with no basket)."""
-    kept = shopper_lines(lines)
-    baskets = (
-        basket_flags(kept)
-        .groupBy("household")
-        .agg(F.count(F.lit(1)).alias("b"), F.count_if(F.col("coupon_basket") == 1).alias("cb"))
-    )
-    all_households = kept.select("household").distinct()
-    return (
-        all_households.join(shopping_days(kept), "household", "left")
-        .join(baskets, "household", "left")
-        .select(
-            "household",
-            mean_gap_rounded().alias("gap"),
-            percent_units(F.col("cb"), F.col("b"), 100).alias("rate_cents"),
-        )
-    )
+    rate = percent_units(F.col("coupon_baskets"), F.col("baskets"), 100)
+    return household_profile(lines).select("household", mean_gap_rounded().alias("gap"), rate.alias("rate_cents"))
 
 
 def median_gap_threshold(lines: DataFrame) -> F.Column:

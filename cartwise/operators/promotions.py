@@ -8,15 +8,16 @@ the line volume), so it is broadcast once its size has been checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.joins import join_dimension
-from cartwise.functions.ratios import percent, round_ratio
+from cartwise.functions.ratios import cents, percent, round_ratio, rounded_parts
 from cartwise.operators.brands import shopper_products, usage_by_shopper_type
 from cartwise.operators.cleaning import distinct_promos, drop_nonpositive_sales, with_products
 
 PROMO_KEY = ["upc", "store", "week"]
+LAST_WEEK = 104
 NO_PROMOTION = "none"
 
 
@@ -131,3 +132,74 @@ def promo_trial_retention(lines: DataFrame, catalog: DataFrame, promos: DataFram
     return counts.withColumn(
         "retention_rate_percent", percent(F.col("retained_without_promotion"), F.col("total_promo_trial_households"), 2)
     ).orderBy(F.col("commodity").asc_nulls_last())
+
+
+def promo_discount_depth(lines: DataFrame, promos: DataFrame) -> DataFrame:
+    """Per promoted product, store and week with sales: how far its price lies
+    below the last price there without a promotion, however long ago.
+
+    Prices are what was paid per unit without coupons, to 4 places. They are added
+    up by product, store and week first, so looking back takes at most one row for
+    each week. A price without an earlier regular one has NULL in its place.
+    """
+    sold = lines.where("dollar_sales > 0 AND units > 0 AND coupon = 0 AND upc IS NOT NULL AND store IS NOT NULL AND week IS NOT NULL")
+    price = rounded_parts(cents(F.sum("dollar_sales")), F.sum("units") * 100, 4)
+    prices = sold.groupBy(*PROMO_KEY).agg(price.alias("parts"))
+    keys = keyed_promos(promos).select(*PROMO_KEY).distinct().withColumn("_promoted", F.lit(True))
+    prices = join_dimension(prices, keys, PROMO_KEY, "left")
+    before = Window.partitionBy("upc", "store").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    regular = F.last(F.when(F.col("_promoted").isNull(), F.struct("week", "parts")), ignorenulls=True).over(before)
+    prices = prices.withColumn("regular", regular).where("_promoted")
+
+    def money(parts: str) -> Column:
+        return (F.col(parts) / 10_000).cast("decimal(28,4)")
+
+    return prices.select(
+        *PROMO_KEY,
+        money("parts").alias("promo_price"),
+        F.col("regular.week").alias("regular_week"),
+        money("regular.parts").alias("regular_price"),
+        percent(F.col("regular.parts") - F.col("parts"), F.col("regular.parts"), 2).alias("discount_percent"),
+    )
+
+
+def promotion_runs(promos: DataFrame, span: int) -> DataFrame:
+    """Unbroken series of promoted weeks per product and store: first_week, last_week,
+    and before and after, the weeks without a promotion among the `span` weeks on
+    either side."""
+    in_study = F.col("week").between(1, LAST_WEEK)
+    weeks = keyed_promos(promos).where(in_study).groupBy("upc", "store").agg(F.sort_array(F.collect_set("week")).alias("weeks"))
+
+    def is_promoted(week: Column) -> Column:
+        return F.array_contains("weeks", week)
+
+    def quiet(first: Column, last: Column) -> Column:
+        return F.filter(F.sequence(first, last), lambda week: week.between(1, LAST_WEEK) & ~is_promoted(week))
+
+    starts = F.filter("weeks", lambda week: ~is_promoted(week - 1)).alias("first_week")
+    ends = F.filter("weeks", lambda week: ~is_promoted(week + 1)).alias("last_week")
+    runs = weeks.select("upc", "store", "weeks", starts, ends)
+    runs = runs.select("upc", "store", "weeks", F.explode(F.arrays_zip("first_week", "last_week")).alias("run")).select("upc", "store", "weeks", "run.*")
+    first, last = F.col("first_week"), F.col("last_week")
+    return runs.select("upc", "store", "first_week", "last_week", quiet(first - span, first - 1).alias("before"), quiet(last + 1, last + span).alias("after"))
+
+
+def promo_before_after(lines: DataFrame, promos: DataFrame, span: int = 4) -> DataFrame:
+    """Per run of promoted weeks of a product in a store: units and sales in the
+    `span` weeks before it, during it and in the `span` weeks after it.
+
+    Promoted weeks and weeks outside the study don't count as before or after;
+    weeks_before and weeks_after tell how many are left. Runs without sales have 0.
+    """
+    sold = drop_nonpositive_sales(lines).where("upc IS NOT NULL AND store IS NOT NULL AND week IS NOT NULL")
+    sold = sold.groupBy(*PROMO_KEY).agg(F.sum("units").alias("units"), F.sum("dollar_sales").alias("sales"))
+    phases = {"before": F.col("before"), "during": F.sequence("first_week", "last_week"), "after": F.col("after")}
+    weeks = F.flatten(F.array(*(F.arrays_zip(own.alias("week"), F.array_repeat(F.lit(phase), F.size(own)).alias("phase")) for phase, own in phases.items())))
+    run = ["upc", "store", "first_week", "last_week", "weeks_before", "weeks_after"]
+    runs = promotion_runs(promos, span).withColumns({"weeks_before": F.size("before"), "weeks_after": F.size("after")})
+    runs = runs.select(*run, F.explode(weeks).alias("at")).select(*run, "at.*")
+
+    def total(column: str, kind: str) -> list[Column]:
+        return [F.coalesce(F.sum(F.when(F.col("phase") == phase, F.col(column))), F.lit(0)).cast(kind).alias(f"{column}_{phase}") for phase in phases]
+
+    return runs.join(sold, PROMO_KEY, "left").groupBy(*run).agg(*total("units", "bigint"), *total("sales", "decimal(28,2)"))

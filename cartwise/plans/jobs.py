@@ -10,6 +10,7 @@ started again and readers never see a half-written table.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,10 +18,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import brands, clustering, households, quality
+from cartwise.operators import brands, churn, clustering, households, quality, reach
 from cartwise.operators.cleaning import split_catalog, split_nonpositive_sales, split_promos
 from cartwise.sources.readers import Tables, read_summary_csv
-from cartwise.sources.sinks import export_csv, materialize_table, publish_csv, publish_table, read_published, run_folder
+from cartwise.sources.sinks import (
+    export_csv,
+    materialize_table,
+    publish_csv,
+    publish_table,
+    publish_version,
+    read_text_file,
+    run_folder,
+    write_text_file,
+)
 
 # The household id under which stores ring up shoppers without a card of their own.
 SHARED_CARD = 100000042
@@ -168,6 +178,67 @@ def score_new_households(spark: SparkSession, folder: str, out_root: str | None
     return model.score(later)
 
 
+def household_churn_scores(
+    spark: SparkSession, folder: str, out_root: str | None = None, as_of: int = 637, horizon: int = churn.HORIZON
+) -> DataFrame:
+    """How likely each household that shopped by day `as_of` is to stay away for the
+    `horizon` days after it, learned from the days before. The fitted model is
+    stored as `churn_model`, for scoring later days with `churn.churn_scores`."""
+    root = _root(spark, out_root, "household_churn_scores")
+    cuts = churn.training_cuts(as_of, horizon)
+    history = churn.behaviour(Tables(spark, folder).lines, [as_of, *cuts], horizon)
+    history = materialize_table(history, f"{root}/behaviour")
+    model = churn.fit_churn_model(history.where(F.col("cut") < as_of))
+    model.write().overwrite().save(f"{root}/churn_model")
+    return churn.churn_scores(history.where(F.col("cut") == as_of), model, horizon)
+
+
+def household_segment_migration(
+    spark: SparkSession, folder: str, out_root: str | None = None, split_day: int = 364, outliers: Sequence[int] = (SHARED_CARD,)
+) -> DataFrame:
+    """Each household's segment, spend and baskets up to `split_day` and after it.
+
+    Both periods are judged by one model, fitted on the first without `outliers`, so
+    a household changes its segment only if its own behaviour changed. How many
+    households moved between each two segments is stored as `segment_moves`."""
+    root = _root(spark, out_root, "household_segment_migration")
+    lines, day = Tables(spark, folder).lines, F.col("day")
+    periods = {"before": lines.where(day <= split_day), "after": lines.where(day > split_day)}
+    summaries = {name: materialize_table(households.household_summary(own), f"{root}/summary_{name}") for name, own in periods.items()}
+    _, model = clustering.segment_households(summaries["before"].where(~F.col("household").isin(*outliers)))
+    model.save(spark, f"{root}/segment_model.json")
+
+    def judged(name: str) -> DataFrame:
+        own = {"segment": "segment", "total_spend": "spend", "total_transactions": "baskets"}
+        return model.segment(summaries[name]).select("household", *[F.col(c).alias(f"{short}_{name}") for c, short in own.items()])
+
+    moves = judged("before").join(judged("after"), "household", "full")
+    spend = [F.coalesce(f"spend_{name}", F.lit(0)).cast("decimal(28,2)").alias(f"spend_{name}") for name in periods]
+    baskets = [F.coalesce(f"baskets_{name}", F.lit(0)).cast("bigint").alias(f"baskets_{name}") for name in periods]
+    moves = materialize_table(moves.select("household", "segment_before", "segment_after", *spend, *baskets), f"{root}/household_segment_migration")
+    counts = moves.groupBy("segment_before", "segment_after").agg(F.count("*").alias("num_households"))
+    materialize_table(counts, f"{root}/segment_moves")
+    return moves
+
+
+def extend_daily_reach(lines: DataFrame, store: str) -> DataFrame:
+    """Add the households of newly loaded lines to the summaries stored in `store`, and
+    return all summaries. Adding a load again changes no answer, so a stopped load
+    can be repeated."""
+    reach.daily_reach(lines).write.mode("append").parquet(store)
+    return lines.sparkSession.read.parquet(store)
+
+
+def household_reach_by_range(
+    spark: SparkSession, folder: str, out_root: str | None = None, ranges: Sequence[tuple[int, int]] | None = None
+) -> DataFrame:
+    """Store a summary of each day's households and estimate from these alone how
+    many shopped in each of `ranges` (by default all series of quarters)."""
+    root = _root(spark, out_root, "household_reach_by_range")
+    summaries = extend_daily_reach(Tables(spark, folder).lines, f"{root}/daily_reach")
+    return reach.reach_of(summaries, reach.consecutive_quarters() if ranges is None else ranges)
+
+
 # The ten jobs of the nightly refresh, by the name of the table each writes.
 NIGHTLY_JOBS = (
     "ingest_basket_lines",
@@ -183,6 +254,10 @@ NIGHTLY_JOBS = (
 )
 
 
+# The file that names what the last complete refresh wrote.
+REFRESHED = "refreshed.json"
+
+
 def nightly_refresh(spark: SparkSession, folder: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Load, audit and clean the inputs, rebuild every stored result and
     export, and report (table_name, row_count) of each table written.
@@ -192,6 +267,10 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str | None = Non
     after a stop gives the same tables. The latest CSV exports are published
     as `<table>_csv` (see `sinks.published_folder`), and `segment_model.json`
     under `out_root` is the latest model.
+
+    Last of all, one file names the version of every table and the model that
+    this run wrote. `read_refreshed` goes by it, so tables that are read
+    together come from one run, also while the next one is under way.
     """
     root = _root(spark, out_root, "nightly_refresh")
     run_id = run_id or uuid.uuid4().hex
@@ -201,8 +280,11 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str | None = Non
     products, product_q = split_catalog(catalog)
     promotions, promo_q = split_promos(promos)
 
+    folders: dict[str, str] = {}
+
     def publish(name: str, df: DataFrame) -> DataFrame:
-        return publish_table(df, root, name, version=run_id)
+        folders[name] = publish_version(df, root, name, version=run_id)
+        return spark.read.parquet(folders[name])
 
     def run_all(steps: dict) -> dict:
         # Independent writes are submitted side by side so one job's tail
@@ -250,10 +332,21 @@ def nightly_refresh(spark: SparkSession, folder: str, out_root: str | None = Non
     written["household_segmentation"] = publish("household_segmentation", segments)
     publish_csv(written["household_segmentation"], root, "household_segmentation_csv", run_id)
     model.save(spark, f"{root}/segment_model.json")
+    tables = {name: folder.removeprefix(f"{root}/") for name, folder in folders.items()}
+    write_text_file(spark, f"{root}/{REFRESHED}", json.dumps({"run_id": run_id, "tables": tables, "segment_model": model.to_json()}))
     counts = [(name, written[name].count()) for name in NIGHTLY_JOBS]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def last_refresh(spark: SparkSession, root: str) -> dict:
+    """What the last complete `nightly_refresh` wrote under `root`: run_id, tables
+    (the folder of each, below `root`) and segment_model (as JSON text)."""
+    found = read_text_file(spark, f"{root.rstrip('/')}/{REFRESHED}")
+    if found is None:
+        raise FileNotFoundError(f"no complete refresh under {root}")
+    return json.loads(found)
+
+
 def read_refreshed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current version of a table written by `nightly_refresh`."""
-    return read_published(spark, root, name)
+    """A table as the last complete `nightly_refresh` wrote it."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{last_refresh(spark, root)['tables'][name]}")

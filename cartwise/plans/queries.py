@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.operators import approximate, brands, cleaning, clustering, households, itemsets, promotions, quality
+from cartwise.operators import approximate, brands, categories, cleaning, clustering, households, itemsets, promotions, quality, recommendations
 from cartwise.sources.readers import Tables
 
 
@@ -265,6 +265,12 @@ def household_brand_repertoire(spark: SparkSession, folder: str) -> DataFrame:
     return brands.household_brand_repertoire(t.lines, t.catalog)
 
 
+def household_brand_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The five new items that fit each household's purchases best."""
+    t = _t(spark, folder)
+    return recommendations.household_brand_recommendations(t.lines, t.catalog)
+
+
 def household_category_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Spend, units, baskets and spend share per household and category."""
     t = _t(spark, folder)
@@ -313,6 +319,24 @@ def brand_switch_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return brands.brand_switch_transitions(t.lines, t.catalog)
 
 
+def regional_sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, baskets and households by region, store and category, with subtotals."""
+    t = _t(spark, folder)
+    return categories.regional_sales_subtotals(t.lines, t.catalog)
+
+
+def unusual_category_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sales per category against the thirteen weeks before."""
+    t = _t(spark, folder)
+    return categories.unusual_category_weeks(t.lines, t.catalog)
+
+
+def time_to_repurchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Days until households buy a category a second time."""
+    t = _t(spark, folder)
+    return categories.time_to_repurchase(t.lines, t.catalog)
+
+
 # Promotions
 
 
@@ -340,6 +364,18 @@ def promo_feature_effect(spark: SparkSession, folder: str) -> DataFrame:
     return promotions.promo_feature_effect(t.lines, t.catalog, t.promos)
 
 
+def promo_discount_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Promoted prices against the last price without a promotion."""
+    t = _t(spark, folder)
+    return promotions.promo_discount_depth(t.lines, t.promos)
+
+
+def promo_before_after(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales before, during and after each run of promoted weeks."""
+    t = _t(spark, folder)
+    return promotions.promo_before_after(t.lines, t.promos)
+
+
 # Estimates
 
 

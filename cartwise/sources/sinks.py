@@ -106,10 +106,15 @@ def publish_table(df: DataFrame, root: str, name: str, version: str | None = Non
 
     Every attempt writes a folder of its own, so a stopped run can be repeated
     under the same `version` while readers go on with what is published."""
+    return df.sparkSession.read.parquet(publish_version(df, root, name, version))
+
+
+def publish_version(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
+    """`publish_table`, returning the folder of the new version."""
     folder = _new_version(root, name, version)
     df.write.parquet(folder)
     _switch_to(df.sparkSession, folder)
-    return df.sparkSession.read.parquet(folder)
+    return folder
 
 
 def publish_csv(df: DataFrame, root: str, name: str, version: str | None = None) -> str:

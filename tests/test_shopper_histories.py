@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 from itertools import combinations
+from statistics import median
 
 import pytest
 
@@ -168,3 +169,68 @@ def test_frequency_segments(spark, shop):
     assert sorted(n for n, _ in got.values()) == sorted(len(r) for r in rates.values() if r)
     means = sorted(sum(known) / len(known) for r in rates.values() if (known := [x for x in r if x is not None]))
     assert sorted(mean for _, mean in got.values()) == pytest.approx(means, abs=0.0051)
+
+
+def rhythm(lines):
+    """Per household: the exact mean gap between its shopping days, or None."""
+    days = defaultdict(set)
+    for line in lines:
+        days[line.household] |= {line.day} - {None}
+    return days, {h: Fraction(max(own) - min(own), len(own) - 1) if len(own) > 1 else None for h, own in days.items()}
+
+
+def to_cents(value):
+    return None if value is None else percent(value, 100)
+
+
+def test_purchase_interval(spark, shop):
+    folder, lines, _ = shop
+    gaps = {h: gap for h, gap in rhythm(lines)[1].items() if gap is not None}
+    assert [tuple(r) for r in queries.purchase_interval(spark, folder).collect()] == [(h, to_cents(gaps[h])) for h in sorted(gaps)]
+    stats = queries.purchase_interval_stats(spark, folder).first()
+    assert tuple(stats) == pytest.approx((float(sum(gaps.values()) / len(gaps)), float(median(gaps.values()))))
+
+
+def test_household_summary(spark, shop):
+    folder, lines, _ = shop
+    days, gaps = rhythm(lines)
+    valid = defaultdict(list)
+    for line in lines:
+        if (line.dollar_sales or 0) > 0 and (line.units or 0) > 0:
+            valid[line.household].append(line)
+    expected, times_days = [], []
+    for household, own in valid.items():
+        spend, units = sum(line.dollar_sales for line in own), sum(line.units for line in own)
+        baskets, coupon_baskets = {line.basket for line in own} - {None}, {line.basket for line in own if line.coupon == 1} - {None}
+        rest = (to_cents(gaps[household]), percent(len(coupon_baskets), len(baskets)))
+        expected.append((household, spend, len(baskets), units, *rest))
+        times_days.append((household, spend * len(days[household]), len(baskets), units * len(days[household]), *rest))
+    assert diff(queries.household_summary(spark, folder).collect(), expected) == ""
+    assert diff(queries.household_summary_fanout(spark, folder).collect(), times_days) == ""
+    imputed = [(*row[:4], 728.0 if row[4] is None else row[4], row[5]) for row in expected]
+    assert diff(queries.impute_interval(spark, folder).collect(), imputed) == ""
+
+
+def test_coupon_use_of_switchers(spark, shop):
+    folder, _, bought = shop
+    rates = defaultdict(list)
+    for (_, category), purchases in by_category(bought).items():
+        kind = "Switcher" if len({brand for _, brand, _ in purchases} - {None}) > 1 else "Loyalist"
+        baskets = {line.basket for line, _, _ in purchases} - {None}
+        with_coupon = {line.basket for line, _, _ in purchases if line.coupon == 1} - {None}
+        rates[category, kind].append(Fraction(len(with_coupon), len(baskets)) if baskets else None)
+    expected = []
+    for (category, kind), own in rates.items():
+        known = [rate for rate in own if rate is not None]
+        expected.append((category, kind, len(own), percent(sum(known), len(known)) if known else None))
+    assert diff(queries.switcher_coupon_usage(spark, folder).collect(), expected) == ""
+
+
+@pytest.mark.parametrize(
+    ("name", "copies"),
+    [("household_summary", 1), ("frequency_segments", 1), ("coupon_trial_retention", 0), ("switcher_coupon_usage", 0), ("switcher_promo_usage", 0)],
+)
+def test_lines_are_read_once(spark, name, copies):
+    plan = getattr(queries, name)(spark, data("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert len([row for row in plan.splitlines() if "FileScan parquet" in row and "basket_lines" in row]) == 1
+    assert plan.count("Expand [") == copies
