@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from cartwise.sources.sinks import materialize_table, run_folder
 
-# Records end with two line ends, and the next one starts with its version.
-BETWEEN_RECORDS = "\r\n\r\nWARC/1."
+# Records end with two line ends, and the next one starts with its version. Reading
+# cuts at both, so all records but an archive's first come without VERSION.
+VERSION = "WARC/1."
+BETWEEN_RECORDS = "\r\n\r\n" + VERSION
 RANGE_BYTES = 1 << 16
 FANOUT = 16
 NODE = ["archive", "position"]
 
 
 def record_digests(spark: SparkSession, folder: str, name: str = r"[^/]+$") -> DataFrame:
-    """Columns archive, position (offset in bytes, uncompressed), length and hash
-    of every record in the WARC files under `folder`, in bounded memory.
+    """Columns archive, position (where it starts, in bytes, uncompressed), length
+    (without the line ends after it) and hash of every record in the WARC files under
+    `folder`. A task holds one record at a time.
 
     `name` is the part of a file's path that both replicas share. Large
     uncompressed files are read in blocks by many tasks. A payload that contains
@@ -41,7 +44,9 @@ def record_digests(spark: SparkSession, folder: str, name: str = r"[^/]+$") -> D
     blocks = rows.groupBy("archive", "block").agg(F.sum("step").alias("step"))
     blocks = blocks.select("archive", "block", _before("step", ["archive"], "block").alias("start"))
     inside = rows.withColumn("position", _before("step", ["archive", "block"], "number"))
-    return inside.join(blocks, ["archive", "block"]).select("archive", (F.col("start") + F.col("position")).alias("position"), "length", "hash")
+    placed = inside.join(blocks, ["archive", "block"]).withColumn("position", F.col("start") + F.col("position"))
+    cut_off = F.when(F.col("position") > 0, len(VERSION)).otherwise(0)
+    return placed.select("archive", (F.col("position") - cut_off).alias("position"), (F.col("length") + cut_off).alias("length"), "hash")
 
 
 def _before(column: str, keys: list[str], order: str) -> Column:

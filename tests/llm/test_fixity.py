@@ -21,14 +21,14 @@ def write(folder, archives):
 
 
 def places(archives):
-    """Each record's offset and hash; what separates records counts with neither."""
+    """Where each record starts, and the hash of what lies between two separators."""
     found = {}
     for name, records in archives.items():
         data = b"".join(records)
         at = 0
-        for part in data.split(fixity.BETWEEN_RECORDS.encode()):
+        for part, whole in zip(data.split(fixity.BETWEEN_RECORDS.encode()), records, strict=True):
             found[name, at] = hashlib.sha256(part).hexdigest()
-            at += len(part) + len(fixity.BETWEEN_RECORDS)
+            at += len(whole)
     return found
 
 
