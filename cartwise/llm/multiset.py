@@ -18,7 +18,8 @@ from cartwise.sources.sinks import materialize_table, run_folder
 
 HASHES = 2
 LANES = 64 * HASHES
-MODULUS = 1 << 16
+# More than any text has paragraphs, so no number of copies adds up to nothing.
+MODULUS = 1 << 32
 # Two counters side by side in one long: bits 0-30 and 32-62 hold up to 2^31 - 1 each,
 # more than a text can have paragraphs.
 PAIR = (1 << 32) | 1
@@ -47,12 +48,12 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
 
 def added(lanes: Column, more: Column) -> Column:
     """The fingerprint of both texts' paragraphs together."""
-    return F.zip_with(lanes, more, lambda a, b: _centred(a + b))
+    return F.zip_with(lanes, more, lambda a, b: _centred(a.cast("long") + b))
 
 
 def removed(lanes: Column, less: Column) -> Column:
     """The fingerprint without the paragraphs behind `less`."""
-    return F.zip_with(lanes, less, lambda a, b: _centred(a - b))
+    return F.zip_with(lanes, less, lambda a, b: _centred(a.cast("long") - b))
 
 
 def likeness(lanes: Column, other: Column) -> Column:
@@ -67,8 +68,8 @@ def likeness(lanes: Column, other: Column) -> Column:
 
 
 def digits(lanes: Column) -> Column:
-    """The lanes as text, four hexadecimal digits each."""
-    return F.array_join(F.transform(lanes, lambda v: F.lower(F.lpad(F.hex(F.pmod(v, F.lit(MODULUS))), 4, "0"))), "")
+    """The lanes as text, eight hexadecimal digits each."""
+    return F.array_join(F.transform(lanes, lambda v: F.lower(F.lpad(F.hex(F.pmod(v, F.lit(MODULUS))), 8, "0"))), "")
 
 
 def with_next(docs: DataFrame) -> DataFrame:

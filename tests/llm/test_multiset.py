@@ -37,6 +37,11 @@ def test_paragraphs_add_up_in_any_order(spark):
     assert list(row) == [found[1], found[3]]
 
 
+def test_many_copies_of_a_line_count(spark):
+    found = lanes(spark, {1: "a\nb", 2: "a\n" * 65_537 + "b", 3: "a\n" * 131_073 + "b"})
+    assert len(set(map(tuple, found.values()))) == 3
+
+
 def test_likeness_follows_shared_paragraphs(spark):
     texts = {i: "\n".join(" ".join(prose(1000 * i + k, 12)) for k in range(40)) for i in range(60)}
     rows = compare_with_edits(documents(spark, texts)).collect()
