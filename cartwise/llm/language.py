@@ -38,14 +38,17 @@ class LanguageModel(NamedTuple):
 
 def _blocks(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The n-grams of the texts as (number of the text, bucket), in blocks that
-    bound the memory. No n-gram crosses a multiple of BLOCK_CHARACTERS."""
-    held, size = [], 0
+    bound the memory. A later block of a text starts with the last characters of the
+    one before, for the n-grams that cross the border."""
+    held, size, before = [], 0, LONGEST_GRAM - 1
     for row, text in enumerate(texts):
         letters = BETWEEN_WORDS.sub(" ", (text or "").lower())
-        if letters.isspace():
+        # Signs such as ½ are numbers, but no digits.
+        if not any(map(str.isalpha, letters)):
             continue
         for at in range(0, len(letters), BLOCK_CHARACTERS):
-            held.append((row, letters[at : at + BLOCK_CHARACTERS]))
+            repeated = min(at, before)
+            held.append((row, letters[at - repeated : at + BLOCK_CHARACTERS], repeated))
             size += len(held[-1][1])
             if size >= BLOCK_CHARACTERS:
                 yield _grams(held)
@@ -54,18 +57,23 @@ def _blocks(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
         yield _grams(held)
 
 
-def _grams(pieces: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.frombuffer("".join(text for _, text in pieces).encode("utf-32-le", "surrogatepass"), np.uint32)
-    piece = np.repeat(np.arange(len(pieces)), [len(text) for _, text in pieces])
+def _grams(pieces: list[tuple[int, str, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of pieces (number of the text, characters, how many of these the
+    piece before had) that end in new characters."""
+    codes = np.frombuffer("".join(text for _, text, _ in pieces).encode("utf-32-le", "surrogatepass"), np.uint32)
+    sizes = np.array([len(text) for _, text, _ in pieces])
+    piece, is_new = np.repeat(np.arange(len(pieces)), sizes), np.ones(len(codes), bool)
+    for start, (_, _, repeated) in zip(np.cumsum(sizes) - sizes, pieces, strict=True):
+        is_new[start : start + repeated] = False
     rows, buckets, mixed = [], [], np.zeros(len(codes), np.uint32)
     for n in range(min(LONGEST_GRAM, len(codes))):
         last = len(codes) - n
         mixed = (mixed[:last] + codes[n:]) * np.uint32(0x9E3779B1)
         mixed ^= mixed >> np.uint32(15)
-        inside = piece[:last] == piece[n:]
+        inside = (piece[:last] == piece[n:]) & is_new[n:]
         rows.append(piece[:last][inside])
         buckets.append((mixed * np.uint32(0x85EBCA6B) >> np.uint32(32 - BUCKET_BITS))[inside])
-    number = np.array([row for row, _ in pieces])
+    number = np.array([row for row, _, _ in pieces])
     return number[np.concatenate(rows)], np.concatenate(buckets).astype(np.int64)
 
 

@@ -34,7 +34,7 @@ def test_held_out_texts(spark):
 def test_counts_and_scores_equal_plain_ones(spark, monkeypatch):
     model = language.fit(labelled(spark))
     grams = Counter(a for text in ["abc de"] for n in (1, 2, 3) for a in (text[i : i + n] for i in range(len(text) - n + 1)))
-    buckets = {gram: int(language._grams([(0, gram)])[1][-1]) for gram in grams}
+    buckets = {gram: int(language._grams([(0, gram, 0)])[1][-1]) for gram in grams}
     plain = model.priors + sum(n * model.grams[buckets[gram]].astype(float) for gram, n in grams.items())
     posterior = 1 / sum(math.exp(x - max(plain)) for x in plain)
     alone = language.score(["Abc, DE"], model)
@@ -44,6 +44,19 @@ def test_counts_and_scores_equal_plain_ones(spark, monkeypatch):
     assert math.isclose(among[1][2], posterior, rel_tol=1e-6)
 
 
+def test_grams_across_blocks_and_signs_that_are_no_letters(monkeypatch):
+    texts = [spoken("xc", i, i) for i in range(30)] + ["½ ² ① 三½", "½ ² ①", "12 _"]
+
+    def counted():
+        return Counter((row, bucket) for rows, buckets in language._blocks(texts) for row, bucket in zip(rows.tolist(), buckets.tolist(), strict=True))
+
+    whole = counted()
+    assert {row for row, _ in whole} == set(range(1, 31))
+    for size in (2, 3, 7):
+        monkeypatch.setattr(language, "BLOCK_CHARACTERS", size)
+        assert counted() == whole
+
+
 def test_odd_tables(spark):
     model = language.fit(labelled(spark))
     docs = documents(spark, odd_texts()).selectExpr("*", "1 AS score", "'x' AS lang_pred")
