@@ -89,7 +89,11 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (dimension, sign), sums = _signs(), np.zeros(BUCKETS * DIMENSIONS)
         for batch in batches:
-            for rows, buckets in _words(batch["text"].to_pylist()):
+            last = np.zeros((2, 0), np.int64)
+            for block in _words(batch["text"].to_pylist()):
+                # The word before a block is a neighbour of its first one.
+                rows, buckets = np.concatenate([last, block], axis=1)
+                last = np.array([rows[-1:], buckets[-1:]])
                 near = rows[1:] == rows[:-1]
                 left, right = buckets[:-1][near], buckets[1:][near]
                 for word, other in ((left, right), (right, left)):

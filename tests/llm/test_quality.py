@@ -1,8 +1,9 @@
-"""Quality scores of held-out documents; slopes of the network against differences."""
+"""Quality scores of held-out documents, and plain sums as check of the word vectors."""
 
 import random
 
 import numpy as np
+import pytest
 
 from cartwise.llm import quality
 from tests.llm.samples import documents, odd_texts, prose
@@ -36,7 +37,9 @@ def test_odd_labels_and_no_rows(spark):
     assert quality.score_quality(docs.where("false"), labels).count() == 0
 
 
-def test_word_vectors_are_sums_over_neighbours(spark):
+@pytest.mark.parametrize("at_once", [3, quality.WORDS_AT_ONCE])
+def test_word_vectors_are_sums_over_neighbours(spark, monkeypatch, at_once):
+    monkeypatch.setattr(quality, "WORDS_AT_ONCE", at_once)
     rng = random.Random(8)
     texts = {i: " ".join(rng.choices("abcde", k=12)) for i in range(30)}
     dimension, sign = quality._signs()
