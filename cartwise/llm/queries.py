@@ -77,7 +77,7 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     """All documents in sequences of at most 4,096 tokens. `tokenizer` is the
     tokenizer's file; by default word_bpe_49k.json in TOKENIZER_DIR."""
     found = packing.pack(documents(spark, folder), read_tokenizer(tokenizer), end_id=2)
-    return found.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def read_tokenizer(path: str | None = None) -> str:
