@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cartwise.llm.memory import tidy
+
 SEQUENCE_TOKENS = 4096
 OPEN_WINDOWS = 1024
 # Words that a Python worker remembers, some 200 bytes each.
@@ -220,6 +222,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_
                 yield from packer.add(Piece(doc_id, 0, own, len(own)))
         yield from packer.finish()
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         for row in _rows(windows(batches), TaskContext.get().partitionId() << 33):

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.llm.memory import give_back, tidy
 from cartwise.llm.words import GAP, word_blocks
 
 WINDOW_WORDS = 20
@@ -190,6 +191,8 @@ def _meet(table: pa.Table) -> pa.Table:
     # The words at the source must agree in both hashes, not only in their mix.
     repeated &= (anchor == anchor[source]) & (edge == edge[source])
     paths = [_paths(doc[repeated], number[repeated], doc[source[repeated]], number[source[repeated]])]
+    del doc, number, anchor, edge, source, repeated, moved, step, order
+    give_back()
     paths += [np.frombuffer(found, np.int64).reshape(5, -1) for found in table["found"].to_pylist() if found]
     return pa.table(list(np.concatenate(paths, axis=1)), names=[field.split()[0] for field in PATH.split(", ")])
 
@@ -206,6 +209,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = AN
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1 + size // GROUP_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
+    @tidy
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for words in _hashed_words(batches):

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components, spanning_links
+from cartwise.llm.memory import tidy
 from cartwise.llm.words import word_blocks
 from cartwise.sources.sinks import materialize_table, run_folder
 
@@ -57,6 +58,7 @@ def _bit_counts(hashes: np.ndarray) -> np.ndarray:
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Columns (doc_id, fingerprint long) for every row of `docs`."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
@@ -84,6 +86,7 @@ def near_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     groups = 1 + distinct.count() * (even + odd) // 2 // GROUP_VARIANTS
     groups = max(groups, int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
+    @tidy
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
