@@ -12,16 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.sources.sinks import checkpointed
+
 _PART, _ROWID = "_rank_part", "_rank_rowid"
 
 
 def with_global_index(df: DataFrame, order: list[Column], out: str = "row_index") -> DataFrame:
     """Add `out`, the 0-based position of each row under the total `order`."""
-    indexed = (
-        df.orderBy(*order)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_ROWID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    indexed = checkpointed(
+        df.orderBy(*order).withColumn(_PART, F.spark_partition_id()).withColumn(_ROWID, F.monotonically_increasing_id())
     )
     # One row per partition: a window over it is bounded by the partition count.
     counts = indexed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))

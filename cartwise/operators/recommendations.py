@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.joins import join_dimension
 from cartwise.operators.cleaning import product_dimension, shopper_lines
 from cartwise.operators.pairs import cooccurrence_counts, index_items
+from cartwise.sources.sinks import checkpointed
 
 # Largest part of the item-by-item likeness that is sent to the tasks at once
 # (32 MB), and of the household-by-item scores that a task holds.
@@ -99,9 +100,9 @@ def household_brand_recommendations(lines: DataFrame, catalog: DataFrame, k: int
     the items that may be recommended, and the best items of all parts are compared.
     """
     items, owned = household_items(lines, catalog)
-    owned = owned.checkpoint()
+    owned = checkpointed(owned)
     n_items = items.count()
-    likeness = item_likeness(owned, max(n_items, 1)).checkpoint()
+    likeness = checkpointed(item_likeness(owned, max(n_items, 1)))
     baskets = owned.groupBy("household").agg(F.sort_array(F.collect_set("item")).alias("items"))
     width = max(1, LIKENESS_CELLS // max(n_items, 1))
     parts = []

@@ -37,6 +37,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/cartwise/{job}/{uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df`, computed once and kept in the shared folder, where it outlives executors."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def materialize_table(df: DataFrame, path: str, name: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Store `df` as Parquet at `path` and return the stored table.
 
