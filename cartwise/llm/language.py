@@ -18,10 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.llm.memory import give_back, tidy
+
 LONGEST_GRAM = 3
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
-BLOCK_CHARACTERS = 1 << 18
+BLOCK_CHARACTERS = 1 << 16
+TEXTS_AT_ONCE = 256
 # About so many labelled texts are used to fit a model; more don't make it better.
 FIT_ROWS = 20_000
 UNKNOWN = "und"
@@ -86,10 +89,11 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
     if known > fit_rows:
         labelled = labelled.sample(fit_rows / known, seed=1)
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages: dict[str, int] = {}
         counts = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE)):
             numbers = np.array([languages.setdefault(lang, len(languages)) for lang in batch["lang"].to_pylist()], np.int64)
             counts = np.pad(counts, (0, len(languages) * (BUCKETS + 1) - len(counts)))
             np.add.at(counts, numbers * (BUCKETS + 1) + BUCKETS, 1)
@@ -131,7 +135,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        found = [score(texts.iloc[at : at + 256].tolist(), shared.value) for at in range(0, len(texts), 256)]
+        found = [score(texts.iloc[at : at + TEXTS_AT_ONCE].tolist(), shared.value) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+        give_back()
         return pd.DataFrame({"lang_pred": [x for best, _ in found for x in best], "score": np.concatenate([[], *(s for _, s in found)])})
 
     found = docs.withColumn("_language", predict(F.col("text").cast("string")))

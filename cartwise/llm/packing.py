@@ -221,6 +221,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_
                 own = np.frombuffer(words.encode(text.as_py() or b"") + end, "<u4")
                 yield from packer.add(Piece(doc_id, 0, own, len(own)))
         yield from packer.finish()
+        words.known.clear()
 
     @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
