@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.joins import join_dimension
 from cartwise.functions.ranking import with_global_index
+from cartwise.sources.sinks import checkpointed
 
 FANOUT = 8
 # A block has FANOUT ** BLOCK_LEVELS leaves.
@@ -91,7 +92,7 @@ def _unfolded(blocks: DataFrame) -> DataFrame:
 
 def _proved(nodes: DataFrame) -> DataFrame:
     """Proofs for nodes given as tree, place, size (nodes of the tree), digest and own."""
-    blocks = _nested(nodes).checkpoint()
+    blocks = checkpointed(_nested(nodes))
     trees, most = blocks.agg(F.max("tree") + 1, F.max("blocks")).first()
     if (most or 0) > 1:
         above = blocks.select("tree", "place", F.col("blocks").alias("size"), "digest", F.lit(None).alias("own"))
@@ -116,7 +117,7 @@ def prove(docs: DataFrame, columns: Sequence[str], part: str, order: str, extra:
     """
     own = {order: F.col(order)} | (extra or {})
     leaves = docs.select(F.col(part).alias("part"), F.struct(*(c.alias(name) for name, c in own.items())).alias("own"), row_digest(*columns).alias("digest"))
-    placed = with_global_index(leaves.checkpoint(), [F.asc("part"), F.asc(f"own.{order}"), F.asc("digest")], "at")
+    placed = with_global_index(checkpointed(leaves), [F.asc("part"), F.asc(f"own.{order}"), F.asc("digest")], "at")
     parts = placed.groupBy("part").agg(F.min("at").alias("first"), F.count("*").alias("size"))
     parts = with_global_index(parts, [F.asc("first")], "tree").withColumnRenamed("part", "its_part")
     nodes = join_dimension(placed, parts, F.col("part").eqNullSafe(F.col("its_part")))

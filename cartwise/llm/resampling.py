@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.ranking import with_global_index
 from cartwise.llm.words import word_blocks
+from cartwise.sources.sinks import checkpointed
 
 BUCKETS = 10_000
 # Longer features are hashed in blocks of this many bytes.
@@ -166,7 +167,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, min_words: i
     still gives a draw, mostly of documents with rare words.
     """
     gain = gains(bucket_counts(docs, longest, buckets), bucket_counts(target, longest, buckets))
-    scored = weigh(docs, gain, longest).withColumn("score", F.col("weight") + noise(seed)).checkpoint()
+    scored = checkpointed(weigh(docs, gain, longest).withColumn("score", F.col("weight") + noise(seed)))
     eligible = F.col("n_words") >= min_words
     drawn = scored.where(eligible).count() * percent // 100
     ranked = with_global_index(scored.where(eligible), [F.desc("score"), F.asc_nulls_last("doc_id")], "rank")
