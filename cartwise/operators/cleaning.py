@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.joins import join_dimension
-from cartwise.sources.schemas import CATALOG_COLUMNS, LINE_COLUMNS, PROMO_COLUMNS
+from cartwise.sources.schemas import CATALOG_COLUMNS, PROMO_COLUMNS
 
 
 def nonpositive_sales() -> F.Column:
@@ -77,8 +77,3 @@ def product_dimension(catalog: DataFrame) -> DataFrame:
 def with_products(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines joined to the distinct catalog on upc; unmatched lines drop."""
     return join_dimension(lines, product_dimension(catalog), "upc")
-
-
-def line_columns(df: DataFrame) -> DataFrame:
-    """Just the twelve line columns, in table order."""
-    return df.select(*LINE_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators.cleaning import drop_nonpositive_sales, with_products
+from cartwise.sources.sinks import checkpointed
 
 
 def basket_item_sets(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -28,10 +29,9 @@ def basket_item_sets(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def frequent_brand_sets(lines: DataFrame, catalog: DataFrame, min_baskets: int = 20) -> DataFrame:
     """Item sets of size two or more contained in at least `min_baskets`
     baskets, with their sizes and basket counts."""
-    baskets = basket_item_sets(lines, catalog).cache()
+    baskets = checkpointed(basket_item_sets(lines, catalog))
     n = baskets.count()
     if n == 0:
-        baskets.unpersist()
         return lines.sparkSession.createDataFrame([], "items array<string>, size int, num_baskets bigint")
     # FP-growth keeps sets with count >= ceil(minSupport * n); half a basket
     # below the bound keeps that ceiling exactly at min_baskets.

@@ -2,15 +2,30 @@
 
 Each function takes a Spark session and the folder (with basket_lines,
 product_catalog and promo_calendar as Parquet) and returns a lazy
-DataFrame; nothing is written.
+DataFrame. Nothing is written, but for intermediate tables that several steps
+need, which go to the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.operators import approximate, brands, categories, cleaning, clustering, households, itemsets, promotions, quality, recommendations
+from cartwise.operators import (
+    approximate,
+    brands,
+    categories,
+    cleaning,
+    clustering,
+    coupons,
+    households,
+    itemsets,
+    promotions,
+    quality,
+    recommendations,
+    sequences,
+)
 from cartwise.sources.readers import Tables
+from cartwise.sources.sinks import checkpointed
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -331,12 +346,23 @@ def unusual_category_weeks(spark: SparkSession, folder: str) -> DataFrame:
     return categories.unusual_category_weeks(t.lines, t.catalog)
 
 
+def brand_purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders in which at least 5 percent of the households buy brands."""
+    t = _t(spark, folder)
+    return sequences.brand_purchase_sequences(t.lines, t.catalog)
+
+
 def time_to_repurchase(spark: SparkSession, folder: str) -> DataFrame:
     """Days until households buy a category a second time."""
     t = _t(spark, folder)
     return categories.time_to_repurchase(t.lines, t.catalog)
 
 
+def coupon_spend_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Later spend of coupon users against equally active households."""
+    return coupons.coupon_spend_effect(_t(spark, folder).lines)
+
+
 # Promotions
 
 
@@ -415,30 +441,30 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Four k-means centroids of the standardized features."""
-    return clustering.fit_kmeans(standardize_features(spark, folder).cache())
+    return clustering.fit_kmeans(standardize_features(spark, folder))
 
 
 def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest fitted centroid of each household."""
-    scaled = standardize_features(spark, folder).cache()
+    scaled = clustering.standardize_features(checkpointed(impute_interval(spark, folder)))
     return clustering.assign_clusters(scaled, clustering.fit_kmeans(scaled))
 
 
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean unscaled features per fitted cluster."""
-    imputed = impute_interval(spark, folder).cache()
-    scaled = clustering.standardize_features(imputed).cache()
+    imputed = checkpointed(impute_interval(spark, folder))
+    scaled = clustering.standardize_features(imputed)
     return clustering.cluster_profile(imputed, clustering.assign_clusters(scaled, clustering.fit_kmeans(scaled)))
 
 
 def label_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Segment name of each household's fitted cluster."""
-    imputed = impute_interval(spark, folder).cache()
-    scaled = clustering.standardize_features(imputed).cache()
-    assignment = clustering.assign_clusters(scaled, clustering.fit_kmeans(scaled)).cache()
+    imputed = checkpointed(impute_interval(spark, folder))
+    scaled = clustering.standardize_features(imputed)
+    assignment = clustering.assign_clusters(scaled, clustering.fit_kmeans(scaled))
     return clustering.label_segments(assignment, clustering.cluster_means(imputed, assignment))
 
 
 def kmeans_k_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Clustering cost for k = 2..8."""
-    return clustering.kmeans_k_selection(standardize_features(spark, folder).cache())
+    return clustering.kmeans_k_selection(standardize_features(spark, folder))

@@ -68,9 +68,3 @@ FEATURES = [
     "avg_days_between_purchases",
     "couponed_usage_rate",
 ]
-
-TABLE_SCHEMAS = {
-    "basket_lines": BASKET_LINES,
-    "product_catalog": PRODUCT_CATALOG,
-    "promo_calendar": PROMO_CALENDAR,
-}
