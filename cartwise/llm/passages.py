@@ -31,7 +31,7 @@ ANCHOR_WORDS = 8
 TEXT_BYTES_AT_ONCE = 1 << 20
 WORDS_AT_ONCE = 1 << 19
 # Text whose edges meet in one group, which bounds the memory of a task.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 3 << 20
 BASE = 0x9E3779B97F4A7C15
 PATH = "doc_id long, start long, edges long, source_id long, source_start long"
 
