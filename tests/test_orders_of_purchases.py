@@ -51,6 +51,24 @@ def test_purchase_sequences(spark, folder, min_percent):
     assert diff(sequences.brand_purchase_sequences(tables.lines, tables.catalog, min_percent).collect(), expected) == ""
 
 
+def test_only_counts_are_kept_while_sequences_grow(spark, monkeypatch):
+    """Purchases made up for the test: 300 households buy three brands one after the other."""
+    upcs, households = [1, 2, 4], 300
+    kind = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in frames(spark)[0].schema)
+    rows = [(upc, None, 1, 900, 1, 1, household, 1, household, day, 0, None) for household in range(households) for day, upc in enumerate(upcs)]
+    sizes = []
+
+    def checkpointed(df):
+        kept = df.localCheckpoint()
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(sequences, "checkpointed", checkpointed)
+    found = sequences.brand_purchase_sequences(spark.createDataFrame(rows, kind), frames(spark)[1], 100).collect()
+    assert sorted((row.length, row.households) for row in found) == [(2, households)] * 3 + [(3, households)]
+    assert max(sizes) < households
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_coupon_spend_effect(spark, folder):
     tables = Tables(spark, data(folder))
