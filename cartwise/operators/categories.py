@@ -2,7 +2,7 @@
 the time until a household buys a category again.
 
 Distinct households and baskets can't be added up from finer figures, so each
-subtotal counts its own; lines are summed by household and by basket first.
+subtotal counts its own.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions.portions import in_portions, with_counts
 from cartwise.operators.brands import shopper_products
 from cartwise.operators.cleaning import drop_nonpositive_sales, with_products
 from cartwise.operators.households import STUDY_DAYS
@@ -21,34 +22,36 @@ MONEY = "decimal(28,2)"
 PLACES = ["geography", "store", "commodity"]
 
 
-def _with_subtotals(df: DataFrame, counted: str, *sums: Column) -> DataFrame:
-    """Group by every subset of PLACES and by `counted`, and tell the subsets apart."""
-    subsets = [list(subset) for n in range(len(PLACES) + 1) for subset in combinations(PLACES, n)]
-    is_in = [(F.grouping(place) == 0).alias(f"by_{place}") for place in PLACES]
-    return df.groupingSets([[*subset, counted] for subset in subsets], *PLACES, counted).agg(*is_in, *sums)
+def _with_subtotals(df: DataFrame) -> DataFrame:
+    """Each row once for every subset of PLACES, with by_<place> telling whether a place
+    is in it; one that is not is NULL."""
+    subsets = [subset for n in range(len(PLACES) + 1) for subset in combinations(PLACES, n)]
+    kinds = {place: df.schema[place].dataType for place in PLACES}
+
+    def row(subset: tuple[str, ...]) -> Column:
+        own = [(F.col(place) if place in subset else F.lit(None).cast(kinds[place])).alias(place) for place in PLACES]
+        return F.struct(*[F.lit(place in subset).alias(f"by_{place}") for place in PLACES], *own)
+
+    return df.withColumn("_subtotal", F.explode(F.array(*map(row, subsets)))).drop(*PLACES).select("*", "_subtotal.*").drop("_subtotal")
 
 
 def regional_sales_subtotals(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sales, units, lines, baskets and households by region, store and category,
     and for every subset of these three. by_<column> tells whether a column is in the
     row's subset, as NULL is also a value of its own."""
-    sold = with_products(drop_nonpositive_sales(lines), catalog)
+    sold, rows = with_products(drop_nonpositive_sales(lines), catalog), lines.count()
     keys = [*(f"by_{place}" for place in PLACES), *PLACES]
-    by_household = sold.groupBy(*PLACES, "household").agg(F.sum("dollar_sales").alias("sales"), F.sum("units").alias("units"), F.count("*").alias("lines"))
     sums = [F.sum(name).alias(name) for name in ("sales", "units", "lines")]
-    totals = _with_subtotals(by_household, "household", *sums).groupBy(*keys).agg(*sums, F.count("household").alias("households"))
-    by_basket = sold.where("basket IS NOT NULL").select(*PLACES, "basket").distinct()
-    baskets = _with_subtotals(by_basket, "basket").groupBy(*keys).agg(F.count("basket").alias("baskets"))
-    t, b = totals.alias("t"), baskets.alias("b")
-    same = [F.col(f"t.{key}").eqNullSafe(F.col(f"b.{key}")) for key in keys]
-    return t.join(b, same, "left").select(
-        *[F.col(f"t.{key}") for key in keys],
-        F.col("sales").cast(MONEY).alias("sales"),
-        F.col("units").cast("bigint").alias("units"),
-        "lines",
-        F.coalesce("baskets", F.lit(0)).cast("bigint").alias("baskets"),
-        "households",
-    )
+    totals = sold.groupBy(*PLACES).agg(F.sum("dollar_sales").alias("sales"), F.sum("units").alias("units"), F.count("*").alias("lines"))
+    totals = _with_subtotals(totals).groupBy(*keys).agg(*sums)
+
+    def distinct(counted: str, out: str) -> DataFrame:
+        # The places of each are brought together, so it counts once in every subtotal.
+        places = in_portions(sold.where(F.col(counted).isNotNull()).select(*PLACES, counted), rows, *PLACES, counted).distinct()
+        return _with_subtotals(in_portions(places, rows, counted)).distinct().groupBy(*keys).agg(F.count("*").alias(out))
+
+    found = with_counts(totals, keys, distinct("basket", "baskets"), distinct("household", "households"))
+    return found.select(*keys, F.col("sales").cast(MONEY).alias("sales"), F.col("units").cast("bigint").alias("units"), "lines", "baskets", "households")
 
 
 def _median(values: Column) -> Column:
