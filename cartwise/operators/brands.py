@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.joins import join_dimension
+from cartwise.functions.portions import distinct_counts, with_counts
 from cartwise.functions.ratios import cents, percent, percent_units, round_ratio
 from cartwise.operators.cleaning import drop_nonpositive_sales, product_dimension, shopper_lines, with_products
 from cartwise.operators.pairs import item_pairs
@@ -398,17 +399,14 @@ def household_category_trajectory(lines: DataFrame, catalog: DataFrame) -> DataF
 
 def weekly_category_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per week and category: sales, units, lines, baskets and households."""
-    return (
-        with_products(drop_nonpositive_sales(lines), catalog)
-        .groupBy("week", "commodity")
-        .agg(
-            F.sum("dollar_sales").alias("sales"),
-            F.sum("units").cast("bigint").alias("units"),
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("basket").alias("baskets"),
-            F.count_distinct("household").alias("households"),
-        )
+    sold, rows, keys = with_products(drop_nonpositive_sales(lines), catalog), lines.count(), ["week", "commodity"]
+    totals = sold.groupBy(*keys).agg(
+        F.sum("dollar_sales").alias("sales"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.count(F.lit(1)).alias("lines"),
     )
+    counts = [distinct_counts(sold, rows, keys, counted, f"{counted}s") for counted in ("basket", "household")]
+    return with_counts(totals, keys, *counts)
 
 
 def brand_share_by_category(lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tests.fixture_data import frames
 REPORTS = {
     "regional_sales_subtotals": categories.regional_sales_subtotals,
     "household_profile": lambda lines, _: households.household_profile(lines),
+    "weekly_category_sales": brands.weekly_category_sales,
 }
 
 
