@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.joins import join_dimension
-from cartwise.functions.portions import distinct_counts, with_counts
+from cartwise.functions.portions import distinct_counts, in_portions, with_counts
 from cartwise.functions.ratios import cents, percent, percent_units, round_ratio
 from cartwise.operators.cleaning import drop_nonpositive_sales, product_dimension, shopper_lines, with_products
 from cartwise.operators.pairs import item_pairs
@@ -328,10 +328,12 @@ def household_brand_repertoire(lines: DataFrame, catalog: DataFrame) -> DataFram
     of the shopping day before. Lines without a brand count for none of them.
 
     Lines are first summed by day and brand, so that what follows has at most one
-    row per brand and day for a household's category, and is shuffled once.
+    row per brand and day for a household's category.
     """
     keys = ["household", "commodity"]
-    sold = shopper_products(lines, catalog).groupBy(*keys, "day", "brand").agg(F.sum("dollar_sales").alias("spend")).repartition(*keys)
+    rows, sold = lines.count(), shopper_products(lines, catalog).select(*keys, "day", "brand", "dollar_sales")
+    sold = in_portions(sold, rows, *keys, "day", "brand").groupBy(*keys, "day", "brand").agg(F.sum("dollar_sales").alias("spend"))
+    sold = in_portions(sold, rows, *keys)
     branded = F.when(F.col("brand").isNotNull(), F.struct("brand", "spend"))
     days = sold.groupBy(*keys, "day").agg(F.sort_array(F.collect_list(branded)).alias("bought"))
     days = days.withColumn("counts", F.col("day").isNotNull() & (F.size("bought") > 0))

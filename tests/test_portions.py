@@ -15,6 +15,7 @@ REPORTS = {
     "regional_sales_subtotals": categories.regional_sales_subtotals,
     "household_profile": lambda lines, _: households.household_profile(lines),
     "weekly_category_sales": brands.weekly_category_sales,
+    "household_brand_repertoire": brands.household_brand_repertoire,
 }
 
 
