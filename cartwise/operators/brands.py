@@ -382,10 +382,11 @@ def household_category_trajectory(lines: DataFrame, catalog: DataFrame) -> DataF
     """
     joined = shopper_products(lines, catalog).where(F.col("week").isNotNull())
     last_week = joined.agg(F.max("week")).scalar()
-    per_pair = joined.groupBy("household", "commodity").agg(
+    weeks = in_portions(joined.select("household", "commodity", "week"), lines.count(), "household", "commodity", "week").distinct()
+    per_pair = in_portions(weeks, lines.count(), "household", "commodity").groupBy("household", "commodity").agg(
         F.min("week").alias("first_week"),
         F.max("week").alias("last_week"),
-        F.count_distinct("week").alias("weeks_bought"),
+        F.count("week").alias("weeks_bought"),
     )
     span = F.col("last_week") - F.col("first_week")
     return per_pair.select(

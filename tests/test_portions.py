@@ -16,6 +16,7 @@ REPORTS = {
     "household_profile": lambda lines, _: households.household_profile(lines),
     "weekly_category_sales": brands.weekly_category_sales,
     "household_brand_repertoire": brands.household_brand_repertoire,
+    "household_category_trajectory": brands.household_category_trajectory,
 }
 
 
