@@ -24,6 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions.portions import in_portions
 from cartwise.functions.ratios import percent
 from cartwise.operators.cleaning import shopper_lines
 from cartwise.operators.households import mean_gap_rounded
@@ -46,7 +47,8 @@ def last_commit(spark: SparkSession, store: str) -> tuple[int, dt.datetime | Non
 
 def _basket_delta(lines: DataFrame) -> DataFrame:
     valid = (F.col("dollar_sales") > 0) & (F.col("units") > 0)
-    return lines.groupBy("household", "basket").agg(
+    needed = lines.select("household", "basket", "dollar_sales", "units", "coupon")
+    return in_portions(needed, lines.count(), "household", "basket").groupBy("household", "basket").agg(
         F.sum(F.when(valid, F.col("dollar_sales"))).cast("decimal(28,2)").alias("spend"),
         F.sum(F.when(valid, F.col("units"))).cast("bigint").alias("units"),
         F.max(valid.cast("int")).alias("has_valid"),
@@ -56,7 +58,7 @@ def _basket_delta(lines: DataFrame) -> DataFrame:
 
 def _recompute(baskets: DataFrame, days: DataFrame) -> DataFrame:
     """Summary rows of the households present in the history slices."""
-    per_basket = baskets.groupBy("household", "basket").agg(
+    per_basket = in_portions(baskets, baskets.count(), "household", "basket").groupBy("household", "basket").agg(
         F.sum("spend").alias("spend"),
         F.sum("units").alias("units"),
         F.max("has_valid").alias("has_valid"),
@@ -70,9 +72,8 @@ def _recompute(baskets: DataFrame, days: DataFrame) -> DataFrame:
         F.count_if(real & (F.col("coupon_valid") == 1)).alias("coupon_baskets"),
         F.max("has_valid").alias("any_valid"),
     )
-    spans = days.groupBy("household").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count_distinct("day").alias("n_days")
-    )
+    distinct_days = in_portions(days, days.count(), "household", "day").distinct()
+    spans = distinct_days.groupBy("household").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("day").alias("n_days"))
     return (
         per_household.where(F.col("any_valid") == 1)
         .join(spans, "household", "left")

@@ -17,6 +17,7 @@ REPORTS = {
     "weekly_category_sales": brands.weekly_category_sales,
     "household_brand_repertoire": brands.household_brand_repertoire,
     "household_category_trajectory": brands.household_category_trajectory,
+    "household_summary_upsert": lambda lines, _: upsert._basket_delta(lines),
 }
 
 
