@@ -61,10 +61,9 @@ def _first_lines(joined: DataFrame) -> DataFrame:
     without a coupon.
 
     The first line is the smallest by day, time of day, basket and upc (NULLs
-    last), then coupon lines first. It is found with a min over a struct,
-    which is combined map-side, so a household with very many lines of one
-    brand is never sorted in a single task. Both are found for each commodity
-    and then taken from the commodity of the first line, in one pass.
+    last), then coupon lines first. Both are found for each commodity and then
+    taken from the commodity of the first line, in one pass. Lines are shuffled
+    once, by household and brand, before they are widened by the order.
     """
     order_key = F.struct(
         *_nulls_last("day"),
@@ -75,7 +74,8 @@ def _first_lines(joined: DataFrame) -> DataFrame:
         -F.col("coupon"),
         F.col("commodity"),
     ).alias("key")
-    by_commodity = joined.groupBy("household", "brand", "commodity").agg(
+    needed = joined.select("household", "brand", "commodity", "day", "time_of_transaction", "basket", "upc", "coupon")
+    by_commodity = needed.repartition("household", "brand").groupBy("household", "brand", "commodity").agg(
         F.min(F.struct(order_key, "coupon", "day")).alias("first"),
         F.max(F.when(F.col("coupon") == 0, F.col("day"))).alias("last_plain_day"),
     )
