@@ -29,7 +29,7 @@ from cartwise.llm.words import GAP, word_blocks
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
 TEXT_BYTES_AT_ONCE = 1 << 20
-WORDS_AT_ONCE = 1 << 19
+WORDS_AT_ONCE = 1 << 17
 # Text whose edges meet in one group, which bounds the memory of a task.
 GROUP_BYTES = 3 << 20
 BASE = 0x9E3779B97F4A7C15

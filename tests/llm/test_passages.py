@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -94,3 +95,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     nameless = docs.selectExpr("CAST(NULL AS long) AS doc_id", "text")
     assert [(r.doc_id, r.n_removed) for r in drop_repeated_spans(nameless).collect()] == [(None, 0)] * 2
     assert drop_repeated_spans(docs.where("false")).count() == 0
+
+
+def test_comparing_a_block_of_words_takes_little_memory():
+    words = np.stack([np.arange(passages.WORDS_AT_ONCE) * 7919, np.zeros(passages.WORDS_AT_ONCE, int), np.arange(passages.WORDS_AT_ONCE)])
+    tracemalloc.start()
+    try:
+        assert sum(batch.num_rows for batch in passages._edge_records(words, 20, 8, 8)) == 8
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
