@@ -12,12 +12,14 @@ the earliest line of all stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,13 +34,18 @@ WHITE_SPACE = " \t\r\x0b\x0c"
 CHARACTERS_AT_ONCE = 1 << 19
 # Longs in the bitmap of a line's shingles.
 MARKS = 8
+# Bits of the filter for lines that met others (8 MB).
+FILTER_BITS = 1 << 26
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Columns doc_id, line (number), form and id of all lines that aren't blank.
     The form, without outer white space and in lower case, is what counts."""
     split = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "form"))
-    split = split.withColumn("form", F.lower(F.trim("form", F.lit(WHITE_SPACE)))).where("form <> ''")
+    form = F.col("form")
+    # Trimming walks through a whole line, so it is left out where it changes nothing.
+    is_padded = reduce(or_, (form.startswith(space) | form.endswith(space) for space in WHITE_SPACE))
+    split = split.withColumn("form", F.lower(F.when(is_padded, F.trim(form, F.lit(WHITE_SPACE))).otherwise(form))).where("form <> ''")
     return split.withColumn("id", F.xxhash64("form"))
 
 
@@ -74,39 +81,56 @@ def signatures(forms: Sequence[str]) -> np.ndarray:
     return bands.T
 
 
-def _signed(lines: DataFrame) -> DataFrame:
-    """Columns id, doc_id and line (the first place within a task) and bands."""
+def _banded(lines: DataFrame) -> DataFrame:
+    """Columns id and hash: the bands of all lines, mostly once for each distinct line."""
 
-    def emit(held: dict[int, tuple[int, int, str]]) -> pa.RecordBatch:
-        docs, numbers, forms = zip(*held.values(), strict=True)
-        bands = pa.ListArray.from_arrays(pa.array(np.arange(len(held) + 1, dtype=np.int32) * BANDS), pa.array(signatures(forms).view(np.int64).ravel()))
-        return pa.RecordBatch.from_arrays([pa.array(held), pa.array(docs), pa.array(numbers), bands], ["id", "doc_id", "line", "bands"])
+    def emit(held: dict[int, str]) -> pa.RecordBatch:
+        hashes = signatures(list(held.values())).view(np.int64).ravel()
+        return pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(list(held), np.int64), BANDS)), pa.array(hashes)], ["id", "hash"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[int, int, str]] = {}
+        held: dict[int, str] = {}
         size = 0
         for batch in batches:
-            for line_id, *place in zip(*(batch[name].to_pylist() for name in ("id", "doc_id", "line", "form")), strict=True):
+            for line_id, form in zip(batch["id"].to_pylist(), batch["form"].to_pylist(), strict=True):
                 if line_id in held:
-                    held[line_id] = min(held[line_id], tuple(place))
                     continue
-                held[line_id] = tuple(place)
-                size += len(place[2])
+                held[line_id] = form
+                size += len(form)
                 if size >= CHARACTERS_AT_ONCE:
                     yield emit(held)
                     held, size = {}, 0
         if held:
             yield emit(held)
 
-    return lines.select("id", "doc_id", "line", "form").mapInArrow(run, "id long, doc_id long, line long, bands array<long>")
+    return lines.select("id", "form").mapInArrow(run, "id long, hash long")
 
 
-def _met(signed: DataFrame) -> DataFrame:
+def _met(banded: DataFrame) -> DataFrame:
     """Columns hash, id, low and high: the lines that agree in a band with others,
-    and the smallest and largest id of those."""
-    members = signed.select("id", F.posexplode("bands").alias("band", "hash")).select("id", F.xxhash64("band", "hash").alias("hash"))
-    ends = members.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    return members.join(ends, "hash")
+    and the smallest and largest id of those. The bands of all lines are by far the
+    most rows here, so they are shuffled only once."""
+    same = Window.partitionBy("hash")
+    ends = banded.withColumns({"low": F.min("id").over(same), "high": F.max("id").over(same)})
+    return ends.where("low < high").select("hash", "id", "low", "high")
+
+
+def _may_be_in(ids: DataFrame) -> Callable[[str], Column]:
+    """A test on a column of ids that is true for all of `ids` and few others. It takes
+    at most FILTER_BITS bits, so it can be sent to every task however many ids there are."""
+    slot = F.pmod("id", F.lit(FILTER_BITS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8).reshape(-1, 4096)
+    for row in parts.toLocalIterator():
+        bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    bits = bits.ravel()
+
+    @F.pandas_udf(T.BooleanType())
+    def is_set(found: pd.Series) -> pd.Series:
+        at = found.to_numpy() % FILTER_BITS
+        return pd.Series((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return is_set
 
 
 def _with_ends(met: DataFrame) -> DataFrame:
@@ -168,10 +192,16 @@ def shingles(form: str) -> set[str]:
 def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
     """Whether the exact sets of shingles are similar enough."""
 
+    # The pairs of one line often follow each other.
+    held = lru_cache(maxsize=64)(shingles)
+
     def alike(a: str, b: str) -> bool:
+        a, b = held(a), held(b)
         # The shorter set can't reach the share if it is too small for that.
-        a, b = shingles(a), shingles(b)
-        return min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)) and len(a & b) >= SIMILARITY * len(a | b)
+        if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+            return False
+        common = len(a & b)
+        return common >= SIMILARITY * (len(a) + len(b) - common)
 
     return pd.Series([alike(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
 
@@ -187,14 +217,16 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     root, the smallest id of the lines it is linked with."""
     spark = docs.sparkSession
     lines = _lines(docs)
-    signed = materialize_table(_signed(lines), run_folder(spark, "line_signatures"))
-    met = materialize_table(_met(signed), run_folder(spark, "line_bands"))
-    forms = lines.select("id", "form").join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    forms = materialize_table(forms, run_folder(spark, "line_forms"))
+    met = materialize_table(_met(_banded(lines)), run_folder(spark, "line_bands"))
+    # Only lines that met another are compared, so the texts of the others stay where they are.
+    compared = F.when(_may_be_in(met)("id"), F.col("form")).alias("form")
+    distinct = lines.select("id", "doc_id", "line", compared).repartition("id").groupBy("id")
+    distinct = distinct.agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("form").alias("form"))
+    distinct = materialize_table(distinct, run_folder(spark, "distinct_lines"))
+    forms = distinct.where("form IS NOT NULL").select("id", "form")
     found = connected_components(_confirmed(_with_ends(met), forms))
     found = connected_components(found.union(_confirmed(_apart(met, found, forms), forms)))
-    first = signed.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    rooted = first.join(found.withColumnRenamed("node", "id"), "id", "left")
+    rooted = distinct.join(found.withColumnRenamed("node", "id"), "id", "left")
     return rooted.select("id", "first.doc_id", "first.line", F.coalesce("root", "id").alias("root"))
 
 

@@ -2,7 +2,7 @@
 
 import random
 
-from cartwise.llm.lines import SIMILARITY, bitmaps, drop_similar_lines, shingles, signatures, similar_lines
+from cartwise.llm.lines import SIMILARITY, _may_be_in, _met, bitmaps, drop_similar_lines, shingles, signatures, similar_lines
 from tests.llm.samples import documents, odd_texts
 
 
@@ -110,3 +110,20 @@ def test_odd_tables(spark):
     assert {r.n_removed for r in drop_similar_lines(nameless).collect()} == {0}
     assert drop_similar_lines(docs.where("false")).count() == 0
     assert similar_lines(docs).count() == 2
+
+
+def test_bands_are_shuffled_once(spark, capsys):
+    """The bands of all lines are many times the rows of the input."""
+    banded = spark.createDataFrame([(1, 7), (1, 8), (5, 7), (5, 9), (3, 7), (1, 7), (2, 8), (6, 4), (6, 4)], "id long, hash long")
+    met = _met(banded)
+    met.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert {tuple(r) for r in met.collect()} == {(7, 1, 1, 5), (7, 3, 1, 5), (7, 5, 1, 5), (8, 1, 1, 2), (8, 2, 1, 2)}
+
+
+def test_filter_of_ids_misses_none(spark):
+    rng = random.Random(3)
+    ids = [0, 1, -1, 2**63 - 1, -(2**63), *(rng.randrange(-(2**63), 2**63) for _ in range(500))]
+    there = _may_be_in(spark.createDataFrame([(i,) for i in ids], "id long"))
+    assert spark.createDataFrame([(i,) for i in ids], "id long").where(there("id")).count() == len(ids)
+    assert spark.range(10_000, 60_000).where(there("id")).count() < 50
