@@ -27,19 +27,16 @@ def shopper_products(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_products(shopper_lines(lines), catalog)
 
 
-def brand_counts(joined: DataFrame) -> DataFrame:
-    """(household, commodity, k): distinct non-NULL brands the household bought."""
-    return joined.groupBy("household", "commodity").agg(F.count_distinct("brand").alias("k"))
-
-
 def brand_loyalty(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per category: households, those with exactly one brand (loyal) and
     with several (switchers), and both percents. Households whose brands are
     all NULL count in the total only."""
-    per_category = brand_counts(shopper_products(lines, catalog)).groupBy("commodity").agg(
+    # A household has several brands if its alphabetically first and last differ.
+    bought = shopper_products(lines, catalog).groupBy("household", "commodity").agg(F.min("brand").alias("first"), F.max("brand").alias("last"))
+    per_category = bought.groupBy("commodity").agg(
         F.count(F.lit(1)).alias("total_households"),
-        F.count_if(F.col("k") == 1).alias("brand_loyals"),
-        F.count_if(F.col("k") > 1).alias("switchers"),
+        F.count_if(F.col("first") == F.col("last")).alias("brand_loyals"),
+        F.count_if(F.col("first") < F.col("last")).alias("switchers"),
     )
     return per_category.select(
         F.col("commodity").alias("category"),

@@ -32,3 +32,16 @@ def test_more_lines_give_more_tasks(spark, monkeypatch, name):
 
     once, twice = (tasks(REPORTS[name](df, catalog)) for df in (lines, lines.union(lines)))
     assert twice >= 2 * once - 1 > 0
+
+
+def test_a_household_is_summed_up_in_one_task(spark, monkeypatch):
+    """So that one row of it is shuffled on. Only of a household too large for that are
+    baskets and days dealt out, with the same result."""
+    lines, _, _ = frames(spark)
+    profile = households.household_profile(lines)
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[household#\d+L?, part#\d+L?\]", plan)
+    whole = sorted(map(tuple, profile.collect()))
+    monkeypatch.setattr(portions, "PORTION_ROWS", 1)
+    assert set(portions.frequent_values(lines, lines.count(), "household")) >= {row[0] for row in whole}
+    assert sorted(map(tuple, households.household_profile(lines).collect())) == whole and len(whole) > 2
