@@ -139,5 +139,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         give_back()
         return pd.DataFrame({"lang_pred": [x for best, _ in found for x in best], "score": np.concatenate([[], *(s for _, s in found)])})
 
-    found = docs.withColumn("_language", predict(F.col("text").cast("string")))
+    # Else a filter on the new columns would predict every language a second time, in a worker of its own.
+    once = predict.asNondeterministic()
+    found = docs.withColumn("_language", once(F.col("text").cast("string")))
     return found.withColumns({name: F.col(f"_language.{name}") for name in ("lang_pred", "score")}).drop("_language")

@@ -28,7 +28,7 @@ from cartwise.llm.words import GAP, word_blocks
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
-TEXT_BYTES_AT_ONCE = 1 << 20
+TEXT_BYTES_AT_ONCE = 1 << 18
 WORDS_AT_ONCE = 1 << 17
 # Text whose edges meet in one group, which bounds the memory of a task.
 GROUP_BYTES = 3 << 20
@@ -286,7 +286,9 @@ def drop_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFram
 
     spans = spans.withColumnRenamed("doc_id", "_doc_id")
     joined = docs.join(spans, F.col("doc_id") == F.col("_doc_id"), "left").drop("_doc_id")
-    joined = joined.withColumn("_cut", cut(F.col("text").cast("binary"), "_spans"))
+    # Else a filter on the new columns would cut every text a second time, in a worker of its own.
+    once = cut.asNondeterministic()
+    joined = joined.withColumn("_cut", once(F.col("text").cast("binary"), "_spans"))
     for name in ("kept_text", "n_words", "n_removed"):
         joined = joined.withColumn(name, F.col(f"_cut.{name}"))
     return joined.drop("_cut", "_spans")

@@ -72,3 +72,10 @@ def test_fitting_on_a_sample(spark):
     model = language.fit(labelled(spark), fit_rows=90)
     assert model.languages == sorted(SYLLABLES)
     assert language.score([spoken("xb", 5000, 20)], model)[0] == ["xb"]
+
+
+def test_a_filter_on_the_language_does_not_predict_it_twice(spark, capsys):
+    found = language.identify(documents(spark, odd_texts()), language.fit(labelled(spark))).where("lang_pred <> 'und'")
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {r.doc_id for r in found.collect()} == {903, 904, 905, 906, 907}

@@ -105,3 +105,11 @@ def test_comparing_a_block_of_words_takes_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 40 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_a_filter_on_the_counts_does_not_cut_texts_twice(spark, capsys):
+    docs = documents(spark, {1: joined(prose(3, 40)), 2: joined(prose(3, 40))})
+    cut = drop_repeated_spans(docs).where("n_removed < n_words")
+    cut.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [r.doc_id for r in cut.collect()] == [1]
