@@ -3,11 +3,12 @@
 Lines are compared by the set of their character shingles. A MinHash signature,
 cut into many short bands, brings lines together that probably share four fifths
 of their shingles. In each band, lines are first paired with the first and the last
-of those that agree; each pair is checked on the exact sets, and a distributed
-union-find joins what was confirmed. That settles most lines. Lines that agree in a
-band and are still apart are then compared all with all: short bitmaps rule out most
-pairs for certain, the others are checked on the exact sets too. Of each component,
-the earliest line of all stays.
+of those that agree; short bitmaps rule out most pairs for certain, the others are
+checked on the exact sets, and a distributed union-find joins what was confirmed. That
+settles most lines. Lines that agree in a band and are still apart are then compared
+all with all, in blocks of a fixed size: a task skips what it has linked already and
+returns a link for each join of two components, never the pairs themselves. Of each
+component, the earliest line of all stays.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ WHITE_SPACE = " \t\r\x0b\x0c"
 CHARACTERS_AT_ONCE = 1 << 19
 # Longs in the bitmap of a line's shingles.
 MARKS = 8
+# What meets in one group, in shingles, and what a line counts besides its own. This
+# bounds the memory of a task and the pairs that it compares.
+GROUP_SHINGLES = 1 << 20
+LINE_SHINGLES = 1 << 9
 # Bits of the filter for lines that met others (8 MB).
 FILTER_BITS = 1 << 26
 
@@ -169,41 +174,95 @@ def _marked(forms: DataFrame) -> DataFrame:
     return forms.select("id", "form").mapInArrow(run, ", ".join(f"{name} long" for name in ["id", "size", *names]))
 
 
-def _apart(met: DataFrame, found: DataFrame, forms: DataFrame) -> DataFrame:
-    """All pairs (a, b) of line ids that agree in a band, aren't linked in `found` and
-    may be similar by their bitmaps."""
-    rooted = met.select("hash", "id").distinct().join(found.withColumnRenamed("node", "id"), "id", "left")
-    rooted = rooted.select("hash", "id", F.coalesce("root", "id").alias("root"))
-    mixed = rooted.groupBy("hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    marked = rooted.join(mixed, "hash", "left_semi").join(_marked(forms), "id")
+# Sets of x and y shingles of which the share SIMILARITY is common differ in at most this
+# share of x + y.
+MOST_APART = (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
+
+
+def _likely(pairs: DataFrame, marked: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line ids that may be similar by their bitmaps."""
     flipped = " + ".join(f"bit_count(x.m{k} ^ y.m{k})" for k in range(MARKS))
-    # Sets of x and y shingles of which this share is common differ in at most so many.
-    most = (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
-    may_be = f"x.id < y.id AND x.root <> y.root AND abs(x.size - y.size) <= {most}D * (x.size + y.size) AND {flipped} <= {most}D * (x.size + y.size)"
-    pairs = marked.alias("x").join(marked.alias("y"), F.expr(f"x.hash = y.hash AND {may_be}"))
-    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    may_be = f"greatest(abs(x.size - y.size), {flipped}) <= {MOST_APART}D * (x.size + y.size)"
+    both = pairs.join(marked.alias("x"), F.expr("a = x.id")).join(marked.alias("y"), F.expr("b = y.id"))
+    return both.where(may_be).select("a", "b")
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """Links (a, b) that join the components of similar lines within each block."""
+    table = table.sort_by([("block", "ascending"), ("id", "ascending")]).combine_chunks()
+    block, ids, root, size, part = (table[name].to_numpy() for name in ("block", "id", "root", "size", "part"))
+    root, forms = root.copy(), table["form"]
+    marks = np.stack([table[f"m{k}"].to_numpy() for k in range(MARKS)], axis=1).view(np.uint64)
+    held: dict[int, np.ndarray] = {}
+
+    def hashes(row: int) -> np.ndarray:
+        if ids[row] not in held:
+            held[ids[row]] = np.unique(_shingle_hashes([forms[row].as_py()])[0])
+        return held[ids[row]]
+
+    def may_be(i: int, j: int) -> bool:
+        x, y = hashes(i), hashes(j)
+        common = np.count_nonzero(x[np.minimum(x.searchsorted(y), len(x) - 1)] == y)
+        return common >= SIMILARITY * (len(x) + len(y) - common)
+
+    links, left, step = [], np.arange(len(ids)), 0
+    while len(left):
+        step += 1
+        left = left[left + step < len(ids)]
+        left = left[block[left] == block[left + step]]
+        # Lines of one part meet in a block of their own, where part is -1.
+        i = left[(root[left] != root[left + step]) & ((part[left] < 0) | (part[left] != part[left + step]))]
+        most = MOST_APART * (size[i] + size[i + step])
+        near = np.abs(size[i] - size[i + step]) <= most
+        i, most = i[near], most[near]
+        for i in i[np.bitwise_count(marks[i] ^ marks[i + step]).sum(axis=1) <= most].tolist():
+            j = i + step
+            if root[i] != root[j] and may_be(i, j) and similar(shingles(forms[i].as_py()), shingles(forms[j].as_py())):
+                links.append((ids[i], ids[j]))
+                root[root == root[j]] = root[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _links_apart(met: DataFrame, found: DataFrame, marked: DataFrame, forms: DataFrame) -> DataFrame:
+    """Links (a, b) between similar lines that agree in a band and aren't linked in
+    `found`; as many as connect what is similar."""
+    spark = met.sparkSession
+    rooted = met.select("hash", "id").distinct().join(found.withColumnRenamed("node", "id"), "id", "left").join(marked.select("id", "size"), "id")
+    rooted = rooted.select("hash", "id", F.coalesce("root", "id").alias("root"), "size")
+    weight = F.sum(F.col("size") + LINE_SHINGLES)
+    mixed = rooted.groupBy("hash").agg(F.min("root").alias("low"), F.max("root").alias("high"), weight.alias("weight")).where("low < high")
+    mixed = mixed.select("hash", "weight", F.expr(f"1 + weight DIV {GROUP_SHINGLES}").alias("parts"))
+    mixed = materialize_table(mixed, run_folder(spark, "mixed_bands"))
+    # A band that is too large for a group is cut into parts, and every two of these meet.
+    total = mixed.agg(F.sum(F.col("weight") * F.col("parts"))).first()[0] or 0
+    groups = max(1 + total // GROUP_SHINGLES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = rooted.drop("size").join(mixed, "hash").withColumn("part", F.expr("pmod(id, parts)"))
+    rows = rows.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+    rows = rows.withColumn("block", F.xxhash64("hash", F.least("part", "other"), F.greatest("part", "other")))
+    rows = rows.withColumn("part", F.when(F.col("part") == F.col("other"), -1).otherwise(F.col("part")))
+    rows = rows.select(F.pmod("block", F.lit(groups)).alias("bucket"), "block", "id", "root", "part").join(marked, "id").join(forms, "id")
+    return rows.groupBy("bucket").applyInArrow(_compare, "a long, b long")
 
 
 def shingles(form: str) -> set[str]:
     return {form[i : i + SHINGLE] for i in range(max(1, len(form) - SHINGLE + 1))}
 
 
+def similar(a: set[str], b: set[str]) -> bool:
+    # The shorter set can't reach the share if it is too small for that.
+    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+        return False
+    common = len(a & b)
+    return common >= SIMILARITY * (len(a) + len(b) - common)
+
+
 @F.pandas_udf(T.BooleanType())
 def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
     """Whether the exact sets of shingles are similar enough."""
-
     # The pairs of one line often follow each other.
     held = lru_cache(maxsize=64)(shingles)
-
-    def alike(a: str, b: str) -> bool:
-        a, b = held(a), held(b)
-        # The shorter set can't reach the share if it is too small for that.
-        if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
-            return False
-        common = len(a & b)
-        return common >= SIMILARITY * (len(a) + len(b) - common)
-
-    return pd.Series([alike(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
+    return pd.Series([similar(held(a), held(b)) for a, b in zip(left, right, strict=True)], dtype=bool)
 
 
 def _confirmed(pairs: DataFrame, forms: DataFrame) -> DataFrame:
@@ -224,8 +283,9 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     distinct = distinct.agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("form").alias("form"))
     distinct = materialize_table(distinct, run_folder(spark, "distinct_lines"))
     forms = distinct.where("form IS NOT NULL").select("id", "form")
-    found = connected_components(_confirmed(_with_ends(met), forms))
-    found = connected_components(found.union(_confirmed(_apart(met, found, forms), forms)))
+    marked = materialize_table(_marked(forms), run_folder(spark, "line_bitmaps"))
+    found = connected_components(_confirmed(_likely(_with_ends(met), marked), forms))
+    found = connected_components(found.union(_links_apart(met, found, marked, forms)))
     rooted = distinct.join(found.withColumnRenamed("node", "id"), "id", "left")
     return rooted.select("id", "first.doc_id", "first.line", F.coalesce("root", "id").alias("root"))
 

@@ -2,7 +2,8 @@
 
 import random
 
-from cartwise.llm.lines import SIMILARITY, _may_be_in, _met, bitmaps, drop_similar_lines, shingles, signatures, similar_lines
+from cartwise.llm import lines as similar
+from cartwise.llm.lines import SIMILARITY, _links_apart, _marked, _may_be_in, _met, bitmaps, drop_similar_lines, shingles, signatures, similar_lines
 from tests.llm.samples import documents, odd_texts
 
 
@@ -77,7 +78,7 @@ def test_bands_find_lines_at_the_threshold():
     assert met >= 398
 
 
-def test_strangers_at_both_ends_of_a_band(spark):
+def template_lines():
     """Lines of one template that share bands with each other but are mostly unlike."""
     rng, texts = random.Random(4), {}
     template = [rng.choice("abcdefghij") for _ in range(300)]
@@ -88,6 +89,11 @@ def test_strangers_at_both_ends_of_a_band(spark):
         texts[i] = "".join(line)
         line[80] = line[150] = line[220] = "-"
         texts[i + 1] = "".join(line)
+    return texts
+
+
+def test_strangers_at_both_ends_of_a_band(spark):
+    texts = template_lines()
     expected = plain(texts)
     assert 150 < sum(not text for text in expected.values()) < 399
     assert {r.doc_id: r.kept_text for r in drop_similar_lines(documents(spark, texts)).collect()} == expected
@@ -127,3 +133,19 @@ def test_filter_of_ids_misses_none(spark):
     there = _may_be_in(spark.createDataFrame([(i,) for i in ids], "id long"))
     assert spark.createDataFrame([(i,) for i in ids], "id long").where(there("id")).count() == len(ids)
     assert spark.range(10_000, 60_000).where(there("id")).count() < 50
+
+
+def test_large_bands_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(similar, "GROUP_SHINGLES", 60_000)
+    texts = template_lines()
+    assert {r.doc_id: r.kept_text for r in drop_similar_lines(documents(spark, texts)).collect()} == plain(texts)
+
+
+def test_lines_of_a_large_band_are_linked_without_a_row_for_each_pair(spark):
+    line = "".join(random.Random(6).choices("abcdefghij", k=400))
+    forms = spark.createDataFrame([(i, f"{line}{i}") for i in range(300)], "id long, form string")
+    met = spark.range(300).selectExpr("7L AS hash", "id")
+    nothing = spark.createDataFrame([], "node long, root long")
+    links = _links_apart(met, nothing, _marked(forms), forms).collect()
+    assert len(links) == 299
+    assert {i for link in links for i in link} == set(range(300))
