@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, reduce
+from itertools import pairwise
 from operator import or_
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,7 @@ BAND_ROWS = 4
 SIMILARITY = 0.8
 WHITE_SPACE = " \t\r\x0b\x0c"
 CHARACTERS_AT_ONCE = 1 << 19
+BANDS_AT_ONCE = 1 << 20
 # Longs in the bitmap of a line's shingles.
 MARKS = 8
 # What meets in one group, in shingles, and what a line counts besides its own. This
@@ -48,9 +50,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     The form, without outer white space and in lower case, is what counts."""
     split = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "form"))
     form = F.col("form")
+    # A filter on the finished form would have it made twice.
+    split = split.where(F.ltrim(form, F.lit(WHITE_SPACE)) != "")
     # Trimming walks through a whole line, so it is left out where it changes nothing.
     is_padded = reduce(or_, (form.startswith(space) | form.endswith(space) for space in WHITE_SPACE))
-    split = split.withColumn("form", F.lower(F.when(is_padded, F.trim(form, F.lit(WHITE_SPACE))).otherwise(form))).where("form <> ''")
+    split = split.withColumn("form", F.lower(F.when(is_padded, F.trim(form, F.lit(WHITE_SPACE))).otherwise(form)))
     return split.withColumn("id", F.xxhash64("form"))
 
 
@@ -86,38 +90,76 @@ def signatures(forms: Sequence[str]) -> np.ndarray:
     return bands.T
 
 
-def _banded(lines: DataFrame) -> DataFrame:
+def _banded(lines: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Columns id and hash: the bands of all lines, mostly once for each distinct line."""
 
     def emit(held: dict[int, str]) -> pa.RecordBatch:
         hashes = signatures(list(held.values())).view(np.int64).ravel()
         return pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(list(held), np.int64), BANDS)), pa.array(hashes)], ["id", "hash"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, str] = {}
-        size = 0
-        for batch in batches:
-            for line_id, form in zip(batch["id"].to_pylist(), batch["form"].to_pylist(), strict=True):
-                if line_id in held:
-                    continue
-                held[line_id] = form
-                size += len(form)
-                if size >= CHARACTERS_AT_ONCE:
-                    yield emit(held)
-                    held, size = {}, 0
-        if held:
-            yield emit(held)
-
-    return lines.select("id", "form").mapInArrow(run, "id long, hash long")
-
-
-def _met(banded: DataFrame) -> DataFrame:
+    held: dict[int, str] = {}
+    size = 0
+    for batch in lines:
+        for line_id, form in zip(batch["id"].to_pylist(), batch["form"].to_pylist(), strict=True):
+            if line_id in held:
+                continue
+            held[line_id] = form
+            size += len(form)
+            if size >= CHARACTERS_AT_ONCE:
+                yield emit(held)
+                held, size = {}, 0
+    if held:
+        yield emit(held)
+
+
+def _packed(banded: Iterator[pa.RecordBatch], portions: int) -> Iterator[pa.RecordBatch]:
+    """The rows of `banded`, dealt by hash into portions. A row holds many of one portion,
+    as the longs of the columns ids and hashes."""
+
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ids, hashes = (np.concatenate([batch[name].to_numpy() for batch in held]) for name in ("id", "hash"))
+        portion = (hashes.view(np.uint64) % np.uint64(portions)).astype(np.int32)
+        order = np.argsort(portion, kind="stable")
+        portion, ids, hashes = portion[order], ids[order], hashes[order]
+        starts = np.flatnonzero(np.diff(portion, prepend=-1))
+        cuts = list(pairwise([*starts.tolist(), len(portion)]))
+        packs = (pa.array([longs[begin:end].tobytes() for begin, end in cuts], pa.binary()) for longs in (ids, hashes))
+        return pa.RecordBatch.from_arrays([pa.array(portion[starts]), *packs], ["portion", "ids", "hashes"])
+
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in banded:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= BANDS_AT_ONCE:
+            yield pack(held)
+            held, size = [], 0
+    if size:
+        yield pack(held)
+
+
+def _meet(packs: pa.Table) -> pa.Table:
+    """As `_met`, within a portion."""
+    ids, hashes = (np.frombuffer(b"".join(packs[name].to_pylist()), np.int64) for name in ("ids", "hashes"))
+    order = np.argsort(hashes)
+    ids, hashes = ids[order], hashes[order]
+    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    sizes = np.diff(starts, append=len(ids))
+    low, high = (np.repeat(ends.reduceat(ids, starts), sizes) for ends in (np.minimum, np.maximum))
+    several = low < high
+    found = pa.table({"hash": hashes[several], "id": ids[several], "low": low[several], "high": high[several]})
+    return found.group_by(found.column_names).aggregate([])
+
+
+def _met(rows: DataFrame, banded: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
     """Columns hash, id, low and high: the lines that agree in a band with others,
-    and the smallest and largest id of those. The bands of all lines are by far the
-    most rows here, so they are shuffled only once."""
-    same = Window.partitionBy("hash")
-    ends = banded.withColumns({"low": F.min("id").over(same), "high": F.max("id").over(same)})
-    return ends.where("low < high").select("hash", "id", "low", "high")
+    and the smallest and largest id of those; each line once for a band.
+
+    `banded` makes the bands, columns id and hash, of the batches of `rows`. They are by
+    far the most rows here, so they are shuffled only once, in packs."""
+    portions = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packs = rows.mapInArrow(lambda batches: _packed(banded(batches), portions), "portion int, ids binary, hashes binary")
+    return packs.groupBy("portion").applyInArrow(_meet, "hash long, id long, low long, high long")
 
 
 def _may_be_in(ids: DataFrame) -> Callable[[str], Column]:
@@ -149,8 +191,8 @@ def bitmaps(forms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     shingle flips one bit. Two texts have at least as many shingles apart as bits."""
     hashes, sizes = _shingle_hashes(forms)
     text = np.repeat(np.arange(len(forms)), sizes)
-    order = np.lexsort((hashes, text))
-    hashes, text = hashes[order], text[order]
+    for begin, end in pairwise([0, *np.cumsum(sizes).tolist()]):
+        hashes[begin:end].sort()
     new = np.append(True, (np.diff(text) != 0) | (hashes[1:] != hashes[:-1]))
     hashes, text = hashes[new], text[new]
     bits = MARKS * 64
@@ -193,18 +235,13 @@ def _compare(table: pa.Table) -> pa.Table:
     block, ids, root, size, part = (table[name].to_numpy() for name in ("block", "id", "root", "size", "part"))
     root, forms = root.copy(), table["form"]
     marks = np.stack([table[f"m{k}"].to_numpy() for k in range(MARKS)], axis=1).view(np.uint64)
-    held: dict[int, np.ndarray] = {}
+    held: dict[int, Line] = {}
 
-    def hashes(row: int) -> np.ndarray:
+    def line(row: int) -> Line:
         if ids[row] not in held:
-            held[ids[row]] = np.unique(_shingle_hashes([forms[row].as_py()])[0])
+            held[ids[row]] = Line(forms[row].as_py())
         return held[ids[row]]
 
-    def may_be(i: int, j: int) -> bool:
-        x, y = hashes(i), hashes(j)
-        common = np.count_nonzero(x[np.minimum(x.searchsorted(y), len(x) - 1)] == y)
-        return common >= SIMILARITY * (len(x) + len(y) - common)
-
     links, left, step = [], np.arange(len(ids)), 0
     while len(left):
         step += 1
@@ -217,7 +254,7 @@ def _compare(table: pa.Table) -> pa.Table:
         i, most = i[near], most[near]
         for i in i[np.bitwise_count(marks[i] ^ marks[i + step]).sum(axis=1) <= most].tolist():
             j = i + step
-            if root[i] != root[j] and may_be(i, j) and similar(shingles(forms[i].as_py()), shingles(forms[j].as_py())):
+            if root[i] != root[j] and line(i).is_like(line(j)):
                 links.append((ids[i], ids[j]))
                 root[root == root[j]] = root[i]
     a, b = np.array(links, np.int64).reshape(-1, 2).T
@@ -228,7 +265,7 @@ def _links_apart(met: DataFrame, found: DataFrame, marked: DataFrame, forms: Dat
     """Links (a, b) between similar lines that agree in a band and aren't linked in
     `found`; as many as connect what is similar."""
     spark = met.sparkSession
-    rooted = met.select("hash", "id").distinct().join(found.withColumnRenamed("node", "id"), "id", "left").join(marked.select("id", "size"), "id")
+    rooted = met.select("hash", "id").join(found.withColumnRenamed("node", "id"), "id", "left").join(marked.select("id", "size"), "id")
     rooted = rooted.select("hash", "id", F.coalesce("root", "id").alias("root"), "size")
     weight = F.sum(F.col("size") + LINE_SHINGLES)
     mixed = rooted.groupBy("hash").agg(F.min("root").alias("low"), F.max("root").alias("high"), weight.alias("weight")).where("low < high")
@@ -249,20 +286,58 @@ def shingles(form: str) -> set[str]:
     return {form[i : i + SHINGLE] for i in range(max(1, len(form) - SHINGLE + 1))}
 
 
-def similar(a: set[str], b: set[str]) -> bool:
-    # The shorter set can't reach the share if it is too small for that.
-    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
-        return False
-    common = len(a & b)
-    return common >= SIMILARITY * (len(a) + len(b) - common)
+def _is_share(common: int, a: int, b: int) -> bool:
+    """Whether sets of a and b shingles with so many in common are similar."""
+    return common >= SIMILARITY * (a + b - common)
+
+
+def _as_longs(text: bytes) -> np.ndarray:
+    """The different shingles of a text with a byte for each character, in order. The
+    eight bytes of a shingle are one long."""
+    longs = np.sort(np.ndarray(len(text) - SHINGLE + 1, np.uint64, text, strides=1))
+    return longs[np.append(True, longs[1:] != longs[:-1])]
+
+
+class Line:
+    """A line that is compared with others on the exact sets of shingles."""
+
+    def __init__(self, form: str) -> None:
+        self.form = form
+        try:
+            self.longs = _as_longs(form.encode("latin-1")) if len(form) >= SHINGLE else None
+        except UnicodeEncodeError:
+            self.longs = None
+
+    def is_like(self, other: Line) -> bool:
+        x, y = self.longs, other.longs
+        if x is None or y is None:
+            if min(len(self.form), len(other.form)) < SHINGLE:
+                return self._is_like_plainly(other)
+            # Few lines have more different characters than a byte can number.
+            codes = np.frombuffer((self.form + other.form).encode("utf-32-le", "surrogatepass"), np.uint32)
+            occurs = np.bincount(codes) > 0
+            if np.count_nonzero(occurs) > 256:
+                return self._is_like_plainly(other)
+            numbers = (np.cumsum(occurs) - 1)[codes].astype(np.uint8).tobytes()
+            x, y = _as_longs(numbers[: len(self.form)]), _as_longs(numbers[len(self.form) :])
+        # The shorter set can't reach the share if it is too small for that.
+        if min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
+            return False
+        both = np.concatenate([x, y])
+        both.sort(kind="stable")
+        return _is_share(np.count_nonzero(both[1:] == both[:-1]), len(x), len(y))
+
+    def _is_like_plainly(self, other: Line) -> bool:
+        a, b = shingles(self.form), shingles(other.form)
+        return _is_share(len(a & b), len(a), len(b))
 
 
 @F.pandas_udf(T.BooleanType())
 def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
     """Whether the exact sets of shingles are similar enough."""
     # The pairs of one line often follow each other.
-    held = lru_cache(maxsize=64)(shingles)
-    return pd.Series([similar(held(a), held(b)) for a, b in zip(left, right, strict=True)], dtype=bool)
+    held = lru_cache(maxsize=64)(Line)
+    return pd.Series([held(a).is_like(held(b)) for a, b in zip(left, right, strict=True)], dtype=bool)
 
 
 def _confirmed(pairs: DataFrame, forms: DataFrame) -> DataFrame:
@@ -276,7 +351,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     root, the smallest id of the lines it is linked with."""
     spark = docs.sparkSession
     lines = _lines(docs)
-    met = materialize_table(_met(_banded(lines)), run_folder(spark, "line_bands"))
+    met = materialize_table(_met(lines.select("id", "form"), _banded), run_folder(spark, "line_bands"))
     # Only lines that met another are compared, so the texts of the others stay where they are.
     compared = F.when(_may_be_in(met)("id"), F.col("form")).alias("form")
     distinct = lines.select("id", "doc_id", "line", compared).repartition("id").groupBy("id")

@@ -2,8 +2,27 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from cartwise.llm import lines as similar
-from cartwise.llm.lines import SIMILARITY, _links_apart, _marked, _may_be_in, _met, bitmaps, drop_similar_lines, shingles, signatures, similar_lines
+from cartwise.llm.lines import (
+    BANDS,
+    SIMILARITY,
+    Line,
+    _banded,
+    _lines,
+    _links_apart,
+    _marked,
+    _may_be_in,
+    _met,
+    _packed,
+    bitmaps,
+    drop_similar_lines,
+    shingles,
+    signatures,
+    similar_lines,
+)
 from tests.llm.samples import documents, odd_texts
 
 
@@ -127,6 +146,36 @@ def test_bands_are_shuffled_once(spark, capsys):
     assert {tuple(r) for r in met.collect()} == {(7, 1, 1, 5), (7, 3, 1, 5), (7, 5, 1, 5), (8, 1, 1, 2), (8, 2, 1, 2)}
 
 
+def test_bands_are_sent_in_packs():
+    """A row for each band would cost more than the bands themselves."""
+    rng = random.Random(7)
+    forms = ["".join(rng.choices("abcdefghij", k=30)) for _ in range(2000)]
+    lines = pa.RecordBatch.from_pydict({"id": list(range(2000)), "form": forms})
+    (packs,) = _packed(_banded(iter([lines])), 16)
+    assert packs["portion"].to_pylist() == list(range(16))
+    ids, hashes = (np.frombuffer(b"".join(packs[name].to_pylist()), np.int64) for name in ("ids", "hashes"))
+    assert sorted(zip(ids.tolist(), hashes.tolist(), strict=True)) == sorted((i, h) for i, row in enumerate(signatures(forms).view(np.int64).tolist()) for h in row)
+    assert len(ids) == 2000 * BANDS
+
+
+def test_forms_are_made_once(spark, capsys):
+    _lines(documents(spark, {1: " One\n\n\t\nTWO "})).explain()
+    assert capsys.readouterr().out.count("lower(") == 1
+
+
+def test_exact_comparison_of_all_kinds_of_characters():
+    rng, found = random.Random(8), []
+    many = "".join(map(chr, range(0x4E00, 0x4E00 + 600)))
+    for characters in ("ab", "\0a", "aé", "aб’", "a\U0001f600\ud800", many):
+        for size in (1, 7, 8, 9, 40, 700):
+            for _ in range(12):
+                a = rng.choices(characters, k=size)
+                b = a[: rng.choice([size, size - 1, size * 9 // 10])] + rng.choices("az’", k=rng.randrange(3))
+                found.append(alike("".join(a), "".join(b)))
+                assert Line("".join(a)).is_like(Line("".join(b))) == found[-1]
+    assert 100 < sum(found) < len(found) - 100
+
+
 def test_filter_of_ids_misses_none(spark):
     rng = random.Random(3)
     ids = [0, 1, -1, 2**63 - 1, -(2**63), *(rng.randrange(-(2**63), 2**63) for _ in range(500))]
